@@ -1,6 +1,7 @@
 """Column expressions and distributed helpers shared by every operator."""
 
 from rankflow.functions.columns import (
+    bround_long,
     hours_between,
     integral_long,
     is_categorized,
@@ -18,6 +19,7 @@ from rankflow.functions.quantiles import exact_quantiles
 from rankflow.functions.frames import dense_position, fill_calendar, top_k_per
 
 __all__ = [
+    "bround_long",
     "dense_position",
     "exact_quantiles",
     "fill_calendar",

@@ -98,3 +98,8 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     """Aggregate Pearson r; NULL (not an error) when either side is constant."""
     x, y = col(x).cast("double"), col(y).cast("double")
     return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+
+
+def bround_long(c: str | Column) -> Column:
+    """Round half to even to a whole number, as a long."""
+    return F.bround(col(c), 0).cast("long")
