@@ -156,3 +156,33 @@ DAILY_STATE_SQL = pr.HISTORY_SQL + """
 SELECT id, region_code, fetch_date, fetch_timestamp, video_title, category_name, trending_rank, view_count
 FROM hist WHERE is_day_last
 """
+
+
+__all__ = [
+    "latest_state",
+    "daily_state",
+    "rising_items",
+    "rank_volatility",
+    "extreme_moves",
+    "new_entries",
+    "item_timeline",
+    "board_transitions",
+    "lifecycle_summary",
+    "daily_lifecycle",
+    "reentry_rate",
+    "lifecycle_kpis",
+    "cohort_survival",
+    "lifetime_distribution",
+    "entry_rank_lifetime",
+    "lifecycle_exemplars",
+    "search_lifecycles",
+    "export_lifecycles",
+    "current_board",
+    "pulse_kpis",
+    "leaderboard",
+    "current_category_mix",
+    "momentum_kpis",
+    "top_climbers",
+    "biggest_movers",
+    "velocity_rank_correlation",
+]

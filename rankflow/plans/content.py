@@ -126,3 +126,34 @@ def market_composition(spark: SparkSession, base_dir: str, last_days: int | None
 
 def market_distinctiveness(spark: SparkSession, base_dir: str, last_days: int | None = None) -> DataFrame:
     return mk.market_distinctiveness(apply_lens(load_history(spark, base_dir), last_days=last_days))
+
+
+__all__ = [
+    "channel_trends",
+    "channel_frequency",
+    "channel_momentum",
+    "channel_daily_dominance",
+    "channel_size_tiers",
+    "size_tier_performance",
+    "channel_performance",
+    "subscriber_correlations",
+    "compare_channels",
+    "channel_market_dominance",
+    "channel_concentration",
+    "category_trends",
+    "category_daily_trends",
+    "category_dominance",
+    "category_market_comparison",
+    "category_performance",
+    "content_kpis",
+    "category_mix_over_time",
+    "category_velocity_quantiles_approx",
+    "market_comparison",
+    "cross_market_rank",
+    "item_reach",
+    "reach_performance",
+    "reach_distribution",
+    "reach_velocity_lift",
+    "market_composition",
+    "market_distinctiveness",
+]

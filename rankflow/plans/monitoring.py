@@ -103,3 +103,27 @@ def health_verdict(spark: SparkSession, base_dir: str, as_of=None, max_hours: fl
     audit = read_table(spark, base_dir, "run_audit")
     return hl.health_verdict(audit, load_history(spark, base_dir), board_entries(spark, base_dir),
                              as_of if as_of is not None else audit_as_of(audit), max_hours)
+
+
+__all__ = [
+    "duplicate_observations",
+    "repeated_items",
+    "missing_fields",
+    "snapshot_completeness",
+    "market_completeness",
+    "collection_gaps",
+    "collection_cadence",
+    "enrichment_coverage",
+    "schema_version_mix",
+    "late_arrivals",
+    "dimension_values",
+    "content_history",
+    "profile_columns",
+    "freshness",
+    "run_status",
+    "daily_run_health",
+    "retry_history",
+    "record_reconciliation",
+    "failure_summary",
+    "health_verdict",
+]

@@ -12,6 +12,7 @@ The archive is a folder of Parquet tables, one per name:
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,25 +43,35 @@ def board_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "board_entries")
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for a job's outputs, under the cluster's shared checkpoint folder.
+def shared_root(spark: SparkSession) -> str:
+    """The folder shared by all executors, as named by ``spark.checkpoint.dir``.
 
-    The folder named by ``spark.checkpoint.dir`` (or an already set checkpoint
-    directory) is shared by every executor, so tables written there survive the
-    loss of any executor.  Each call returns a new sub-folder, so reruns never
-    clobber each other.
+    On a single-machine session (``local`` master) without that setting, a new
+    folder under the system temporary directory is used, since the driver and
+    its executor threads share one disk.  A cluster session must name the folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    if root:
+        return root.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="rankflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        return root
+    raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for a job's outputs, under the shared checkpoint folder.
+
+    Tables written there survive the loss of any executor.  Each call returns a
+    new sub-folder, so reruns never clobber each other.
+    """
+    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext.setCheckpointDir`` at ``spark.checkpoint.dir``; return the folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    """Point ``SparkContext.setCheckpointDir`` at the shared folder; return it."""
+    root = shared_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
