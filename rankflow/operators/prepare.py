@@ -154,12 +154,14 @@ def with_momentum(rows: DataFrame) -> DataFrame:
         hours_between("first_seen", "fetch_timestamp").alias("hours_since_first"),
         F.coalesce(F.col("_next_date") != F.col("fetch_date"), F.lit(True)).alias("is_day_last"),
     )
+    # The row number is a total order, so exact repeats cannot swap places here.
+    numbered = Window.partitionBy(*SERIES).orderBy("trending_observations")
     out = out.select(
         "*",
-        (F.col("view_velocity") - prev("view_velocity")).alias("view_acceleration"),
-        (F.col("engagement_rate") - prev("engagement_rate")).alias("engagement_movement"),
+        (F.col("view_velocity") - F.lag("view_velocity").over(numbered)).alias("view_acceleration"),
+        (F.col("engagement_rate") - F.lag("engagement_rate").over(numbered)).alias("engagement_movement"),
         (F.col("hours_since_first") / 24.0).alias("days_since_first"),
-        F.lead(F.lit(1)).over(w).isNull().alias("is_series_last"),
+        F.lead(F.lit(1)).over(numbered).isNull().alias("is_series_last"),
     )
     return out.drop("_prev_ts", "_prev_views", "_prev_likes", "_prev_comments", "_next_date")
 
@@ -271,7 +273,17 @@ hist AS (
     engagement_rate - lag(engagement_rate) OVER w AS engagement_movement,
     hours_since_first / 24.0 AS days_since_first
   FROM m2
-  WINDOW w AS (PARTITION BY id, region_code
-               ORDER BY fetch_timestamp, trending_rank NULLS LAST, view_count NULLS LAST, snapshot_id)
+  WINDOW w AS (PARTITION BY id, region_code ORDER BY trending_observations)
 )
 """
+
+NORMALIZE_OBSERVATIONS_SQL = HISTORY_SQL + """
+SELECT snapshot_id, id, region_code, fetch_ts, CAST(fetch_ts AS DATE) AS fetch_day, trending_rank, view_count,
+  like_count, comment_count, channel_subscriber_count, video_title, channel_id, category_name, schema_version FROM obs
+"""
+
+OBSERVATION_HISTORY_SQL = HISTORY_SQL + """
+SELECT id, region_code, fetch_timestamp, trending_rank, view_count, previous_rank, rank_movement, elapsed_hours,
+  view_velocity, like_velocity, comment_velocity, engagement_rate, view_acceleration,
+  CAST(trending_observations AS INT) AS trending_observations, first_seen FROM hist
+"""
