@@ -80,6 +80,11 @@ def capture_windows(obs: DataFrame, hours: int = 6) -> DataFrame:
     snaps = obs.where(F.col("fetch_ts").isNotNull()).groupBy("snapshot_id", "region_code").agg(
         F.min("fetch_ts").alias("captured_at")
     )
+    return rank_captures(snaps, hours)
+
+
+def rank_captures(snaps: DataFrame, hours: int = 6) -> DataFrame:
+    """Order captures (``snapshot_id``, ``region_code``, ``captured_at``) within their market-window."""
     snaps = snaps.withColumn("window_start", window_start("captured_at", hours))
     w = Window.partitionBy("region_code", "window_start").orderBy("captured_at", "snapshot_id")
     return snaps.withColumn("rank_in_window", F.row_number().over(w)).withColumn(
@@ -87,15 +92,18 @@ def capture_windows(obs: DataFrame, hours: int = 6) -> DataFrame:
     )
 
 
-def board_rows(obs: DataFrame, hours: int = 6) -> DataFrame:
+def board_rows(obs: DataFrame, hours: int = 6, captures: DataFrame | None = None) -> DataFrame:
     """Rows with an id and a parseable time, from the first capture of each market-window.
 
     Exact repeats inside a kept snapshot stay.  The kept-snapshot list has one row
     per capture (about a hundredth of the rows); Spark broadcasts it when its
     measured size allows and otherwise shuffles it, so no size is assumed here.
+    ``captures`` (as from ``rank_captures``) decides the winners when ``obs`` holds
+    only part of the data, e.g. some series of an incremental update.
     """
     valid = obs.where(F.col("id").isNotNull() & F.col("fetch_ts").isNotNull())
-    kept = capture_windows(valid, hours).where("kept").select("snapshot_id", "region_code", "window_start")
+    ranked = capture_windows(valid, hours) if captures is None else captures
+    kept = ranked.where("kept").select("snapshot_id", "region_code", "window_start")
     return valid.join(kept, ["snapshot_id", "region_code"], "inner").withColumnRenamed(
         "fetch_ts", "fetch_timestamp"
     ).withColumnRenamed("fetch_day", "fetch_date")

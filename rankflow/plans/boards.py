@@ -152,6 +152,11 @@ SELECT id, region_code, fetch_timestamp, trending_rank, view_count, previous_ran
   engagement_rate, CAST(trending_observations AS BIGINT) AS trending_observations FROM hist WHERE is_series_last
 """
 
+LATEST_STREAM_SQL = pr.HISTORY_SQL + """
+SELECT id, region_code, fetch_timestamp, trending_rank, previous_rank, rank_movement, view_velocity,
+  CAST(trending_observations AS BIGINT) AS trending_observations FROM hist WHERE is_series_last
+"""
+
 DAILY_STATE_SQL = pr.HISTORY_SQL + """
 SELECT id, region_code, fetch_date, fetch_timestamp, video_title, category_name, trending_rank, view_count
 FROM hist WHERE is_day_last
