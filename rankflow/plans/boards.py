@@ -34,6 +34,12 @@ def daily_state(spark: SparkSession, base_dir: str) -> DataFrame:
         "view_count")
 
 
+def acceleration_class(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each board row's view acceleration and whether the item is accelerating, decelerating or stable."""
+    return pr.acceleration_class(load_history(spark, base_dir)).select(
+        "id", "region_code", "fetch_timestamp", "view_velocity", "view_acceleration", "acceleration_trend")
+
+
 def rising_items(spark: SparkSession, base_dir: str, on_date=None, k: int | None = None) -> DataFrame:
     """Series whose latest observation improved its rank, by movement then velocity."""
     return mo.rising_items(load_latest(spark, base_dir), on_date, k)
@@ -164,6 +170,7 @@ FROM hist WHERE is_day_last
 
 
 __all__ = [
+    "acceleration_class",
     "latest_state",
     "daily_state",
     "rising_items",

@@ -78,6 +78,16 @@ def category_market_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return cg.category_market_comparison(load_history(spark, base_dir))
 
 
+def category_popularity(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The k most popular categories of each market by share of its history."""
+    return cg.category_popularity(cg.category_market_comparison(load_history(spark, base_dir)), k)
+
+
+def reach_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Videos per reach class (multi-market or single-market)."""
+    return mk.reach_classes(mk.item_reach(load_history(spark, base_dir)))
+
+
 def category_performance(spark: SparkSession, base_dir: str, min_videos: int = 20) -> DataFrame:
     return cg.category_performance(load_history(spark, base_dir), min_videos)
 
@@ -129,6 +139,8 @@ def market_distinctiveness(spark: SparkSession, base_dir: str, last_days: int |
 
 
 __all__ = [
+    "category_popularity",
+    "reach_classes",
     "channel_trends",
     "channel_frequency",
     "channel_momentum",

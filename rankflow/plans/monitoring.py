@@ -26,6 +26,16 @@ def duplicate_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     return ql.duplicate_observations(board_entries(spark, base_dir))
 
 
+def duplicate_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw row whose observation key occurs more than once."""
+    return ql.duplicate_members(board_entries(spark, base_dir))
+
+
+def newest_runs(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
+    """The most recently started collection runs."""
+    return hl.newest_runs(read_table(spark, base_dir, "run_audit"), k)
+
+
 def repeated_items(spark: SparkSession, base_dir: str, k: int | None = 10) -> DataFrame:
     return ql.repeated_items(load_history(spark, base_dir), k)
 
@@ -106,6 +116,8 @@ def health_verdict(spark: SparkSession, base_dir: str, as_of=None, max_hours: fl
 
 
 __all__ = [
+    "duplicate_members",
+    "newest_runs",
     "duplicate_observations",
     "repeated_items",
     "missing_fields",
