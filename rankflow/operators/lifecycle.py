@@ -193,6 +193,19 @@ def cohort_survival(hist: DataFrame, max_day: int = 6, latest: int | None = None
     return out
 
 
+def cohort_exemplars(hist: DataFrame, max_day: int = 6, k: int = 3) -> DataFrame:
+    """Per entry cohort and day N: the ``k`` series seen that day with the best rank that day."""
+    days = hist.where("is_day_last").select(*SERIES, "fetch_date", "trending_rank", "video_title")
+    firsts = days.groupBy(*SERIES).agg(F.min("fetch_date").alias("first_date"))
+    seen = days.join(firsts, SERIES).select(
+        week_monday("first_date").alias("cohort_week"), F.datediff("fetch_date", "first_date").alias("day"),
+        *SERIES, "trending_rank", "video_title").where(F.col("day") <= max_day)
+    top = top_k_per(seen, ["cohort_week", "day"], [F.col("trending_rank").asc_nulls_last(), F.col("id"),
+                                                   F.col("region_code")], k)
+    return top.select("cohort_week", F.col("day").cast("int").alias("day"), "position", *SERIES, "trending_rank",
+                      "video_title")
+
+
 def filter_lifecycles(life: DataFrame, market: str | None = None, category: str | None = None,
                       band: str | None = None, text: str | None = None) -> DataFrame:
     """Explorer filters: equality on market, category and band; a literal, case-insensitive

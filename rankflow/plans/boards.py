@@ -91,6 +91,11 @@ def cohort_survival(spark: SparkSession, base_dir: str, latest: int | None = Non
     return lc.cohort_survival(load_history(spark, base_dir), latest=latest)
 
 
+def cohort_exemplars(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """Best-ranked example series for each cohort survival point."""
+    return lc.cohort_exemplars(load_history(spark, base_dir), k=k)
+
+
 def lifetime_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return lc.lifetime_distribution(load_lifecycles(spark, base_dir))
 
@@ -170,6 +175,7 @@ FROM hist WHERE is_day_last
 
 
 __all__ = [
+    "cohort_exemplars",
     "acceleration_class",
     "latest_state",
     "daily_state",

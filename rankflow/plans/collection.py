@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.operators import prepare as pr
+from rankflow.operators import quality as ql
 from rankflow.sources import archive as ar
 from rankflow.sources import snapshots as sn
 from rankflow.sources.tables import board_entries, read_table, work_dir
@@ -71,6 +72,16 @@ def build_observation_history(spark: SparkSession, base_dir: str, path: str | No
     return stored.select(*HISTORY_COLUMNS)
 
 
+def write_snapshot_envelopes(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Re-emit the kept snapshots as JSON envelopes partitioned by window; one row per envelope."""
+    return ar.write_snapshot_envelopes(board_entries(spark, base_dir), path or work_dir(spark, "envelopes"))
+
+
+def conform_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected raw columns the archive lacks (one row per missing column)."""
+    return ql.conform_schema(board_entries(spark, base_dir))[1]
+
+
 def build_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest lookup per channel on the board."""
     return ar.channel_dimension(read_table(spark, base_dir, "channel_snapshots"), board_entries(spark, base_dir))
@@ -92,6 +103,8 @@ def ingest_landed_snapshots(spark: SparkSession, base_dir: str, out_dir: str | N
 
 
 __all__ = [
+    "write_snapshot_envelopes",
+    "conform_schema",
     "read_snapshot_files",
     "validate_snapshots",
     "first_capture_per_window",

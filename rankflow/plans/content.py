@@ -83,6 +83,11 @@ def category_popularity(spark: SparkSession, base_dir: str, k: int = 5) -> DataF
     return cg.category_popularity(cg.category_market_comparison(load_history(spark, base_dir)), k)
 
 
+def reach_leaders(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The widest-reaching videos per market."""
+    return mk.reach_leaders(mk.item_reach(load_history(spark, base_dir)), k)
+
+
 def reach_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Videos per reach class (multi-market or single-market)."""
     return mk.reach_classes(mk.item_reach(load_history(spark, base_dir)))
@@ -139,6 +144,7 @@ def market_distinctiveness(spark: SparkSession, base_dir: str, last_days: int |
 
 
 __all__ = [
+    "reach_leaders",
     "category_popularity",
     "reach_classes",
     "channel_trends",
