@@ -167,10 +167,17 @@ def fit_logistic(train: DataFrame, max_iter: int = 2000) -> PipelineModel:
 
 
 def fit_forest(train: DataFrame, trees: int = 300, depth: int = 15, min_leaf: int = 5,
-               seed: int = 42) -> PipelineModel:
-    """Random forest of ``trees`` trees, depth ``depth``, leaves of at least ``min_leaf`` rows."""
+               seed: int = 42, node_memory_mb: int = 2048) -> PipelineModel:
+    """Random forest of ``trees`` trees, depth ``depth``, leaves of at least ``min_leaf`` rows.
+
+    ``node_memory_mb`` bounds the split statistics an executor gathers per pass:
+    a larger value grows more tree nodes per pass over the data (fewer jobs) and
+    leaves the fitted trees unchanged.  Node ids are cached between passes and,
+    with a checkpoint folder set, checkpointed to keep the lineage short.
+    """
     rf = RandomForestClassifier(featuresCol="features", labelCol="_label", numTrees=trees, maxDepth=depth,
-                                minInstancesPerNode=min_leaf, featureSubsetStrategy="sqrt", seed=seed)
+                                minInstancesPerNode=min_leaf, featureSubsetStrategy="sqrt", seed=seed,
+                                maxMemoryInMB=node_memory_mb, cacheNodeIds=True)
     return Pipeline(stages=[*preprocessing(train), _label_stage(), rf]).fit(train)
 
 

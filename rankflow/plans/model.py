@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rankflow.operators import model as md
 from rankflow.operators import prepare as pr
 from rankflow.plans.common import load_history
-from rankflow.sources.tables import path_exists, shared_root
+from rankflow.sources.tables import ensure_checkpoint_dir, path_exists, shared_root
 
 MODEL_NAMES = ("baseline", "logistic", "forest")
 
@@ -64,6 +64,7 @@ def train_persistence_model(spark: SparkSession, base_dir: str, trees: int = 300
     instead of each recomputing the history.
     """
     target = out_dir or model_dir(spark, base_dir)
+    ensure_checkpoint_dir(spark)
     dataset(spark, base_dir).write.mode("overwrite").parquet(f"{target}/dataset")
     ds = spark.read.parquet(f"{target}/dataset")
     train = ds.where(F.col("split") == "train")
