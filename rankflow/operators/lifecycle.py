@@ -247,7 +247,7 @@ def export_lifecycles(life: DataFrame, path: str, market: str | None = None, cat
     single task, which is what a one-file download needs.  Returns the rows written.
     """
     rows = filter_lifecycles(life, market, category, band, text).select(*EXPORT_COLUMNS).orderBy(*lifecycle_order())
-    rows.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    rows.coalesce(1).write.option("header", True).csv(path)
     return rows
 
 

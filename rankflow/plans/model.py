@@ -1,11 +1,11 @@
 """Persistence-model jobs: dataset, training, evaluation and scoring.
 
 Training writes its artifacts (the three fitted pipelines, the test-set scores
-and the metrics) to a model folder under the shared checkpoint folder, keyed by
-the archive path.  Reports that need a trained model (evaluation, the
-classification report, feature importance, scoring) reuse that folder when it
-exists and train once when it does not, so a model is fitted once per archive
-and session folder rather than once per report.
+and the metrics) to a fresh model folder under the shared checkpoint folder.
+Reports that need a trained model (evaluation, the classification report,
+feature importance, scoring) reuse the folder trained for the same archive in
+this process and train once when there is none, so a model is fitted once per
+archive rather than once per report.
 """
 
 from __future__ import annotations
@@ -20,14 +20,21 @@ from pyspark.sql import functions as F
 from rankflow.operators import model as md
 from rankflow.operators import prepare as pr
 from rankflow.plans.common import load_history
-from rankflow.sources.tables import ensure_checkpoint_dir, path_exists, shared_root
+from rankflow.sources.tables import ensure_checkpoint_dir, path_exists, shared_root, work_dir
 
 MODEL_NAMES = ("baseline", "logistic", "forest")
+# Model folders trained in this process, by (shared folder, archive path).
+_TRAINED: dict[tuple[str, str], str] = {}
+
+
+def _key(spark: SparkSession, base_dir: str) -> tuple[str, str]:
+    return shared_root(spark), os.path.abspath(base_dir)
 
 
 def model_dir(spark: SparkSession, base_dir: str) -> str:
+    """A fresh model folder for ``base_dir`` under the shared folder."""
     key = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/persistence-model-{key}"
+    return work_dir(spark, f"persistence-model-{key}")
 
 
 def dataset(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,13 +66,13 @@ def train_persistence_model(spark: SparkSession, base_dir: str, trees: int = 300
     """Fit baseline, logistic and forest on the training days; evaluate on the test days; keep the best.
 
     Writes every fitted pipeline, the test scores, the metrics and the selected
-    model's name under ``out_dir`` (default: the archive's model folder).  The
+    model's name under ``out_dir`` (default: a fresh model folder).  The
     training table is written once and read back, so the three fits share it
     instead of each recomputing the history.
     """
     target = out_dir or model_dir(spark, base_dir)
     ensure_checkpoint_dir(spark)
-    dataset(spark, base_dir).write.mode("overwrite").parquet(f"{target}/dataset")
+    dataset(spark, base_dir).write.parquet(f"{target}/dataset")
     ds = spark.read.parquet(f"{target}/dataset")
     train = ds.where(F.col("split") == "train")
     test = ds.where(F.col("split") == "test")
@@ -75,24 +82,26 @@ def train_persistence_model(spark: SparkSession, base_dir: str, trees: int = 300
         "forest": md.fit_forest(train, trees=trees, depth=depth, min_leaf=min_leaf, seed=seed),
     }
     for name, fitted in models.items():
-        fitted.write().overwrite().save(f"{target}/{name}")
+        fitted.write().save(f"{target}/{name}")
     scored = None
     for name, fitted in models.items():
         s = md.score(fitted, test, name)
         scored = s if scored is None else scored.unionByName(s)
-    scored.write.mode("overwrite").parquet(f"{target}/test_scores")
+    scored.write.parquet(f"{target}/test_scores")
     results = md.evaluate_models(spark.read.parquet(f"{target}/test_scores"))
     chosen = md.select_model(results)
     out = results.withColumn("selected", F.col("model") == F.lit(chosen))
-    out.write.mode("overwrite").parquet(f"{target}/metrics")
+    out.write.parquet(f"{target}/metrics")
+    _TRAINED[_key(spark, base_dir)] = target
     return spark.read.parquet(f"{target}/metrics").select(
         "model", "accuracy", "precision", "recall", "f1", "roc_auc", "selected")
 
 
 def trained(spark: SparkSession, base_dir: str) -> str:
-    """The model folder of ``base_dir``, training first when it holds no metrics yet."""
-    target = model_dir(spark, base_dir)
-    if not path_exists(spark, f"{target}/metrics/_SUCCESS"):
+    """The model folder trained for ``base_dir`` in this process, training first when there is none."""
+    target = _TRAINED.get(_key(spark, base_dir))
+    if target is None or not path_exists(spark, f"{target}/metrics/_SUCCESS"):
+        target = model_dir(spark, base_dir)
         train_persistence_model(spark, base_dir, out_dir=target)
     return target
 
