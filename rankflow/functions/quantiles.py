@@ -29,6 +29,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankflow.sources.tables import ensure_checkpoint_dir
+
 _KEY = "_quantile_group"
 
 
@@ -54,7 +56,10 @@ def exact_quantiles(
     vals = df.select(*(keys or [F.lit(0).alias(_KEY)]), F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
-    counted = vals.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # The value counts are written once to the shared checkpoint folder: the width check and
+    # the final aggregation both read them there instead of recomputing the input twice.
+    ensure_checkpoint_dir(df.sparkSession)
+    counted = vals.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c")).checkpoint(eager=True)
     widest = counted.groupBy(*group).count().agg(F.max("count")).first()[0]
     if widest is None or widest <= max_group_values:
         out = counted.groupBy(*group).agg(
