@@ -234,3 +234,23 @@ FROM pairs pr JOIN tagged t ON t.region_code = pr.region_code AND t.i = pr.i
 LEFT JOIN firstseen f ON f.region_code = t.region_code AND f.id = t.id
 GROUP BY pr.region_code, pr.previous_at, pr.current_at
 """
+
+# The busiest video (most board rows, then smallest id) is the one shown by default.
+ITEM_TIMELINE_SQL = HISTORY_SQL + """
+, pick AS (SELECT id FROM hist GROUP BY id ORDER BY count(*) DESC, id LIMIT 1),
+snaps AS (
+  SELECT region_code, fetch_timestamp AS ts,
+    row_number() OVER (PARTITION BY region_code ORDER BY fetch_timestamp) AS i,
+    lead(fetch_timestamp) OVER (PARTITION BY region_code ORDER BY fetch_timestamp) AS next_at
+  FROM (SELECT DISTINCT region_code, fetch_timestamp FROM hist)),
+mine AS (SELECT region_code, fetch_timestamp, min(trending_rank) AS trending_rank FROM hist
+         WHERE id = (SELECT id FROM pick) GROUP BY 1, 2),
+j AS (SELECT m.*, s.i, s.next_at,
+        lag(s.i) OVER (PARTITION BY m.region_code ORDER BY s.i) AS p,
+        lead(s.i) OVER (PARTITION BY m.region_code ORDER BY s.i) AS n
+      FROM mine m JOIN snaps s ON s.region_code = m.region_code AND s.ts = m.fetch_timestamp)
+SELECT region_code, fetch_timestamp, trending_rank,
+  CASE WHEN p IS NULL THEN 'entry' WHEN p < i - 1 THEN 're-entry' ELSE 'stay' END AS event FROM j
+UNION ALL
+SELECT region_code, next_at, CAST(NULL AS BIGINT), 'drop' FROM j WHERE next_at IS NOT NULL AND (n IS NULL OR n > i + 1)
+"""

@@ -67,3 +67,24 @@ def test_global_position_is_total_and_ordered(spark):
     rows = global_position(df, [F.col("k")]).collect()
     assert sorted(r.position for r in rows) == list(range(1, 501))
     assert all(r.position == r.k + 1 for r in rows)
+
+
+def test_approximate_quartiles_stay_in_rank_band(spark, sf001):
+    from rankflow.operators import categories as cg
+    from rankflow.plans.common import load_history
+
+    hist = load_history(spark, sf001)
+    approx = cg.category_velocity_quantiles_approx(hist).collect()
+    values: dict = {}
+    for r in hist.where("category_name IS NOT NULL AND view_velocity IS NOT NULL").select(
+            "category_name", "region_code", "view_velocity").collect():
+        values.setdefault((r.category_name, r.region_code), []).append(r.view_velocity)
+    assert len(approx) == len(values)
+    for row in approx:
+        vals = sorted(values[(row.category_name, row.region_code)])
+        n = len(vals)
+        assert row.n == n
+        for q, got in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
+            target = int(np.ceil(q * n))
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
