@@ -315,15 +315,18 @@ SELECT tier, count(DISTINCT h.channel_name) AS channels, count(DISTINCT id) AS v
 FROM hist h JOIN tiers t USING (channel_name) GROUP BY tier
 """
 
-CHANNEL_PERFORMANCE_SQL = HISTORY_SQL + """
-SELECT channel_name, arg_max(channel_subscriber_count, (id, region_code, fetch_timestamp, trending_observations))
-    AS subscribers,
-  count(DISTINCT id) AS videos, count(*) AS observations, avg(trending_rank) AS mean_rank,
-  min(trending_rank) AS best_rank
-FROM hist WHERE channel_name IS NOT NULL AND channel_subscriber_count IS NOT NULL AND trending_rank IS NOT NULL
-GROUP BY ALL
+CHANNEL_PERFORMANCE_CTE = HISTORY_SQL + """
+, perf AS (
+  SELECT channel_name,
+    arg_max(channel_subscriber_count, (id, region_code, fetch_timestamp, trending_observations)) AS subscribers,
+    count(DISTINCT id) AS videos, count(*) AS observations, avg(trending_rank) AS mean_rank,
+    min(trending_rank) AS best_rank
+  FROM hist WHERE channel_name IS NOT NULL AND channel_subscriber_count IS NOT NULL AND trending_rank IS NOT NULL
+  GROUP BY ALL)
 """
 
+CHANNEL_PERFORMANCE_SQL = CHANNEL_PERFORMANCE_CTE + "SELECT * FROM perf"
+
 CHANNEL_CONCENTRATION_SQL = HISTORY_SQL + """
 , k AS (SELECT CASE WHEN (SELECT count(*) FROM hist WHERE length(channel_id) > 0) > 0
                     THEN CASE WHEN length(channel_id) > 0 THEN channel_id END ELSE channel_name END AS key FROM hist),
@@ -332,3 +335,20 @@ SELECT count(*) AS channels, coalesce(max(n) / sum(n)::DOUBLE, 0.0) AS top1_shar
   coalesce((SELECT sum(n) FROM (SELECT n FROM c ORDER BY n DESC LIMIT 10)) / sum(n)::DOUBLE, 0.0) AS top10_share
 FROM c
 """
+
+SUBSCRIBER_CORRELATIONS_SQL = CHANNEL_PERFORMANCE_CTE + """
+, r AS (SELECT
+    rank() OVER (ORDER BY subscribers) + (count(*) OVER (PARTITION BY subscribers) - 1) / 2.0 AS subscribers,
+    rank() OVER (ORDER BY videos) + (count(*) OVER (PARTITION BY videos) - 1) / 2.0 AS videos,
+    rank() OVER (ORDER BY observations) + (count(*) OVER (PARTITION BY observations) - 1) / 2.0 AS observations,
+    rank() OVER (ORDER BY mean_rank) + (count(*) OVER (PARTITION BY mean_rank) - 1) / 2.0 AS mean_rank,
+    rank() OVER (ORDER BY best_rank) + (count(*) OVER (PARTITION BY best_rank) - 1) / 2.0 AS best_rank
+  FROM perf),
+u AS (SELECT row_number() OVER () AS k, * FROM r),
+l AS (UNPIVOT u ON subscribers, videos, observations, mean_rank, best_rank INTO NAME measure VALUE v),
+p AS (SELECT a.measure AS measure_a, b.measure AS measure_b,
+        CASE WHEN count(*) >= 2 AND stddev_samp(a.v) > 0 AND stddev_samp(b.v) > 0
+             THEN covar_samp(a.v, b.v) / (stddev_samp(a.v) * stddev_samp(b.v)) END AS rho
+      FROM l a JOIN l b USING (k) GROUP BY 1, 2)
+SELECT measure_a, measure_b, CASE WHEN measure_a = measure_b AND rho IS NOT NULL THEN 1.0 ELSE rho END AS rho FROM p
+"""
