@@ -6,11 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankflow.operators import lifecycle as lc
 from rankflow.operators import prepare as pr
-from rankflow.sources.tables import board_entries
+from rankflow.sources.tables import board_entries, path_exists
+
+
+HISTORY_SETTING = "rankflow.history.path"
 
 
 def load_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The momentum-annotated history of board rows of the archive at ``base_dir``."""
+    """The momentum-annotated history of board rows of the archive at ``base_dir``.
+
+    When the session names a persisted history (``rankflow.history.path``, as
+    written by the ``build_observation_history`` job), reports read it instead of
+    re-deriving the series pass from the raw rows.
+    """
+    stored = spark.conf.get(HISTORY_SETTING, None)
+    if stored and path_exists(spark, stored):
+        return spark.read.parquet(stored)
     return pr.history(board_entries(spark, base_dir))
 
 

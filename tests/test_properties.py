@@ -56,3 +56,18 @@ def test_results_do_not_depend_on_partitioning(raw):
                                                 "trending_observations")
     b = pr.latest_state(pr.history(raw.repartition(13).sortWithinPartitions(F.rand(3)))).select(*a.columns)
     assert normalized(a.collect()) == normalized(b.collect())
+
+
+def test_reports_from_a_persisted_history_match(spark, sf001, scratch_dir):
+    from rankflow.plans import boards, collection
+    from rankflow.plans.common import HISTORY_SETTING
+
+    fresh = normalized(boards.rising_items(spark, sf001).collect())
+    path = os.path.join(scratch_dir, "history")
+    collection.build_observation_history(spark, sf001, path)
+    spark.conf.set(HISTORY_SETTING, path)
+    try:
+        stored = normalized(boards.rising_items(spark, sf001).collect())
+    finally:
+        spark.conf.unset(HISTORY_SETTING)
+    assert stored == fresh
