@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankflow.functions import bround_long, exact_quantiles, integral_long, parse_iso_timestamp, share, week_monday
+from rankflow.functions import bround_long, exact_quantiles, integral_long, parse_iso_timestamp, week_monday
 
 OTHER_CATEGORY = "Other"
 DESCRIPTION_CHARS = 300
