@@ -55,8 +55,8 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="rankflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
+        spark.sparkContext.setCheckpointDir(root)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
