@@ -347,3 +347,14 @@ SELECT e.cohort_week, CAST(e.day AS INT) AS day, eligible, coalesce(survivors, 0
   coalesce(survivors, 0) * 100.0 / eligible AS survival_pct
 FROM e LEFT JOIN s ON s.cohort_week = e.cohort_week AND s.day = e.day
 """
+
+COHORT_EXEMPLARS_SQL = HISTORY_SQL + """
+, d AS (SELECT id, region_code, fetch_date, trending_rank, video_title FROM hist WHERE is_day_last),
+f AS (SELECT id, region_code, min(fetch_date) AS first_date FROM d GROUP BY ALL),
+s AS (SELECT CAST(date_trunc('week', f.first_date) AS DATE) AS cohort_week, CAST(d.fetch_date - f.first_date AS INT) AS day,
+        d.id, d.region_code, d.trending_rank, d.video_title
+      FROM d JOIN f USING (id, region_code) WHERE d.fetch_date - f.first_date <= 6)
+SELECT cohort_week, day, position, id, region_code, trending_rank, video_title FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY cohort_week, day ORDER BY trending_rank NULLS LAST, id, region_code)
+    AS INT) AS position FROM s) WHERE position <= 3
+"""

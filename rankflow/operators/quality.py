@@ -384,3 +384,10 @@ c AS (SELECT count(*) AS rows,
 u AS (UNPIVOT c ON COLUMNS(* EXCLUDE (rows)) INTO NAME field VALUE missing)
 SELECT CAST(NULL AS VARCHAR) AS fetch_date, field, rows, missing, missing * 100.0 / rows AS missing_pct FROM u
 """
+
+DUPLICATE_MEMBERS_SQL = """
+SELECT b.* FROM board_entries b WHERE EXISTS (
+  SELECT 1 FROM (SELECT id, region_code, fetch_timestamp FROM board_entries GROUP BY ALL HAVING count(*) > 1) d
+  WHERE b.id IS NOT DISTINCT FROM d.id AND b.region_code IS NOT DISTINCT FROM d.region_code
+    AND b.fetch_timestamp IS NOT DISTINCT FROM d.fetch_timestamp)
+"""

@@ -204,3 +204,9 @@ __all__ = [
     "biggest_movers",
     "velocity_rank_correlation",
 ]
+
+ACCELERATION_CLASS_SQL = pr.HISTORY_SQL + """
+SELECT id, region_code, fetch_timestamp, view_velocity, view_acceleration,
+  CASE WHEN view_acceleration > 0 THEN 'accelerating' WHEN view_acceleration < 0 THEN 'decelerating'
+       WHEN view_acceleration = 0 THEN 'stable' END AS acceleration_trend FROM hist
+"""

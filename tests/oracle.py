@@ -38,10 +38,12 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
-    if isinstance(v, (list, tuple)):
-        return "|".join(sorted(str(_norm(x)) for x in v))
     if hasattr(v, "asDict"):
         return str({k: _norm(x) for k, x in v.asDict().items()})
+    if isinstance(v, dict):
+        return str({k: _norm(x) for k, x in v.items()})
+    if isinstance(v, (list, tuple)):
+        return "|".join(sorted(str(_norm(x)) for x in v))
     return v
 
 
