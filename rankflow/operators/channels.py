@@ -352,3 +352,15 @@ p AS (SELECT a.measure AS measure_a, b.measure AS measure_b,
       FROM l a JOIN l b USING (k) GROUP BY 1, 2)
 SELECT measure_a, measure_b, CASE WHEN measure_a = measure_b AND rho IS NOT NULL THEN 1.0 ELSE rho END AS rho FROM p
 """
+
+# The three channels with the most board rows (ties by name) are compared by default.
+COMPARE_CHANNELS_SQL = HISTORY_SQL + """
+, top AS (SELECT channel_name FROM hist WHERE channel_name IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 3)
+SELECT channel_name,
+  arg_max(channel_subscriber_count, (fetch_timestamp, region_code, trending_observations))
+    FILTER (WHERE channel_subscriber_count IS NOT NULL) AS subscribers,
+  count(DISTINCT id) AS unique_videos, count(*) AS observations, count(DISTINCT fetch_date) AS active_days,
+  avg(trending_rank) AS mean_rank, min(trending_rank) AS best_rank, avg(view_velocity) AS mean_view_velocity,
+  avg(engagement_rate) AS mean_engagement
+FROM hist WHERE channel_name IN (SELECT channel_name FROM top) GROUP BY channel_name
+"""

@@ -391,3 +391,14 @@ SELECT b.* FROM board_entries b WHERE EXISTS (
   WHERE b.id IS NOT DISTINCT FROM d.id AND b.region_code IS NOT DISTINCT FROM d.region_code
     AND b.fetch_timestamp IS NOT DISTINCT FROM d.fetch_timestamp)
 """
+
+PROFILE_COLUMNS_SQL = HISTORY_SQL + """
+, l AS (UNPIVOT (SELECT CAST(trending_rank AS DOUBLE) AS trending_rank, CAST(view_count AS DOUBLE) AS view_count,
+          CAST(like_count AS DOUBLE) AS like_count, CAST(comment_count AS DOUBLE) AS comment_count,
+          CAST(channel_subscriber_count AS DOUBLE) AS channel_subscriber_count FROM hist)
+        ON trending_rank, view_count, like_count, comment_count, channel_subscriber_count
+        INTO NAME column_name VALUE v)
+SELECT column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min,
+  quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM l GROUP BY column_name
+"""
