@@ -1,0 +1 @@
+"""DataFrame -> DataFrame building blocks of the board analytics, grouped by topic."""

@@ -1,0 +1 @@
+"""Readers, parsers, validators and writers for the archive, landed files and lookups."""
