@@ -37,9 +37,15 @@ def model_dir(spark: SparkSession, base_dir: str) -> str:
     return work_dir(spark, f"persistence-model-{key}")
 
 
+def _shared_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history, checkpointed once to the shared folder for jobs that read it several times."""
+    ensure_checkpoint_dir(spark)
+    return load_history(spark, base_dir).checkpoint(eager=True)
+
+
 def dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Known-label training rows with their features and time split."""
-    hist = load_history(spark, base_dir)
+    hist = _shared_history(spark, base_dir)
     ds = md.training_set(md.persistence_features(hist), md.next_day_label(hist))
     return md.temporal_split(ds)
 
@@ -136,7 +142,7 @@ def score_latest_board(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability that each series is still on the board tomorrow (newest day only)."""
     target = trained(spark, base_dir)
     model = PipelineModel.load(f"{target}/{selected_name(spark, target)}")
-    hist = load_history(spark, base_dir)
+    hist = _shared_history(spark, base_dir)
     scored = md.score_latest(md.persistence_features(hist), pr.latest_state(hist), model)
     return scored.select("id", "region_code", "last_seen", "predicted_class", "probability")
 
@@ -144,7 +150,7 @@ def score_latest_board(spark: SparkSession, base_dir: str) -> DataFrame:
 def persistence_watchlist(spark: SparkSession, base_dir: str) -> DataFrame:
     target = trained(spark, base_dir)
     model = PipelineModel.load(f"{target}/{selected_name(spark, target)}")
-    hist = load_history(spark, base_dir)
+    hist = _shared_history(spark, base_dir)
     return md.persistence_watchlist(md.score_latest(md.persistence_features(hist), pr.latest_state(hist), model))
 
 
