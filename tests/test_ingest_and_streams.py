@@ -99,3 +99,27 @@ def test_validate_snapshots_on_odd_rows(spark, odd):
     verdicts = sn.validate_snapshots(read_table(spark, odd, "snapshot_files"), board_entries(spark, odd)).collect()
     assert any(not v.accepted for v in verdicts)
     assert all(v.accepted == (len(v.reasons) == 0) for v in verdicts)
+
+
+def test_export_writes_one_csv_with_header(spark, sf001, scratch_dir):
+    from rankflow.operators import lifecycle as lc
+    from rankflow.plans.common import load_lifecycles
+
+    path = os.path.join(scratch_dir, "export")
+    rows = lc.export_lifecycles(load_lifecycles(spark, sf001), path, band="Top 10").count()
+    parts = [f for f in os.listdir(path) if f.endswith(".csv")]
+    assert len(parts) == 1
+    with open(os.path.join(path, parts[0]), encoding="utf-8") as fh:
+        lines = fh.read().splitlines()
+    assert lines[0].split(",")[:3] == ["id", "region_code", "last_title"]
+    assert rows > 0
+
+
+def test_typed_archive_rerun_gives_the_same_table(spark, sf001, scratch_dir):
+    path = os.path.join(scratch_dir, "typed")
+    entries = board_entries(spark, sf001)
+    ar.write_typed_archive(entries, path)
+    first = normalized(spark.read.parquet(path).drop("year", "month", "day", "region", "window").collect())
+    ar.write_typed_archive(entries, path)
+    again = normalized(spark.read.parquet(path).drop("year", "month", "day", "region", "window").collect())
+    assert first == again and len(first) > 0
