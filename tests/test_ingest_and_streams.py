@@ -123,3 +123,27 @@ def test_typed_archive_rerun_gives_the_same_table(spark, sf001, scratch_dir):
     ar.write_typed_archive(entries, path)
     again = normalized(spark.read.parquet(path).drop("year", "month", "day", "region", "window").collect())
     assert first == again and len(first) > 0
+
+
+def test_snapshot_and_audit_json_files(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "raw", "region=US", "window=06")
+    os.makedirs(root)
+    # Made-up snapshot files: an envelope, a bare array and a junk page.
+    with open(os.path.join(root, "a.json"), "w") as fh:
+        json.dump({"metadata": {"schema_version": "1.0"}, "items": [item("a", 1, "2024-01-01T06:10:00Z")]}, fh,
+                  indent=2)
+    with open(os.path.join(root, "b.json"), "w") as fh:
+        json.dump([item("b", 1, "2024-01-01T06:20:00Z"), item("c", 2, "2024-01-01T06:20:00Z")], fh)
+    with open(os.path.join(root, "c.json"), "w") as fh:
+        fh.write("<html>503</html>")
+    rows = sn.read_snapshot_json(spark, os.path.join(scratch_dir, "raw")).collect()
+    assert sorted((r.id, r.position, r.schema_version) for r in rows) == [("a", 0, "1.0"), ("b", 0, "legacy"),
+                                                                          ("c", 1, "legacy")]
+    audit_dir = os.path.join(scratch_dir, "audit")
+    os.makedirs(audit_dir)
+    with open(os.path.join(audit_dir, "run.json"), "w") as fh:
+        json.dump({"run_id": "r1", "started_at": "2024-01-01T06:00:00+00:00", "ended_at": "2024-01-01T06:05:00Z",
+                   "status": "SUCCESS", "records_fetched": 3, "records_written": 3, "retry_count": None,
+                   "error_type": None, "error_message": None}, fh)
+    audit = sn.read_audit_json(spark, audit_dir).first()
+    assert audit.ended_at.minute == 5 and audit.records_written == 3
