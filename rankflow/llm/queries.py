@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankflow.llm import decontamination, merge_encoding, simhash
+from rankflow.llm import code_search, decontamination, identifiers, merge_encoding, quality, repeats, simhash, toxicity
 from rankflow.llm import token_counts as unigram
 from rankflow.llm.corpus import documents
 from rankflow.llm.vocabulary import default_model
@@ -40,3 +40,45 @@ def sentencepiece_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The number of unigram pieces of every document."""
     return unigram.token_counts(documents(spark, base_dir), default_model()).withColumnRenamed("id", "doc_id")
+
+
+def quality_grades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The expected quality grade of every document, and whether it is likely to be a good one."""
+    docs = documents(spark, base_dir)
+    model = quality.train(docs, read_table(spark, base_dir, "labels"))
+    return quality.graded(docs, model).select(
+        F.col("id").alias("doc_id"), "expected_grade", "tail_probability", (F.col("tail_probability") >= 0.5).alias("keep")
+    )
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The toxicity of every document.  A quarter of the ids, by checksum, is held out of training."""
+    docs = documents(spark, base_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = toxicity.train(docs, read_table(spark, base_dir, "labels").where(~held_out))
+    return toxicity.scored(docs, model).withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def personal_identifiers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of the personal identifiers in every document."""
+    found = identifiers.identifiers(documents(spark, base_dir))
+    counts = [identifiers.number_of(F.col("known"), kind).cast("long").alias(f"n_{kind}") for kind in identifiers.KINDS[:4]]
+    return found.select(
+        F.col("id").alias("doc_id"), *counts,
+        F.sha2(identifiers.listed(F.col("known")), 256).alias("base_sha256"), identifiers.listed(F.col("spans")).alias("spans"),
+    )
+
+
+def nearest_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest binary codes of every hundredth embedding, among those of all embeddings."""
+    codes = code_search.sign_codes(read_table(spark, base_dir, "embeddings"), "vec_id", "embedding")
+    return code_search.nearest_codes(codes, codes.where("id % 100 = 0"), 10)
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur more than once."""
+    return repeats.without_repeats(documents(spark, base_dir)).select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.llm.components import connected_components
-from rankflow.llm.corpus import slices, stored, utf8_texts
+from rankflow.llm.corpus import row_key, slices, stored, utf8_texts
 
 SEED = 42
 LEAF = 32  # fingerprints in a leaf of the index
@@ -47,15 +47,18 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3) -> DataFrame:
-    """``id, fingerprint`` (as a signed 64-bit number) of every row of ``docs``; null texts count as empty."""
+    """``id, key, fingerprint`` (as a signed 64-bit number) of every row of ``docs``; null texts count as empty.
+
+    Rows with equal id and text share the ``key`` (see ``row_key``).
+    """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             prints = np.array([fingerprint(text, shingle_words) for text in utf8_texts(batch.column("text"))], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(prints.view(np.int64))], ["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("key"), pa.array(prints.view(np.int64))], ["id", "key", "fingerprint"])
 
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(of_batches, "id long, fingerprint long")
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), row_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
+    return rows.mapInArrow(of_batches, "id long, key long, fingerprint long")
 
 
 def block_masks(most_bits: int) -> list[int]:
@@ -133,10 +136,10 @@ def _search_tree(codes: np.ndarray, first: int, most_bits: int, groups: _Groups)
             groups.link(first + a + offsets[x], first + b + offsets[y])
 
 
-def _bucket_links(keys: np.ndarray, ids: np.ndarray, codes: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """A spanning set of links between rows of equal key whose codes differ in at most ``most_bits``."""
+def _bucket_links(keys: np.ndarray, codes: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """A spanning set of links between codes of equal key that differ in at most ``most_bits``."""
     order = np.lexsort((gray_rank(codes), keys))
-    keys, ids, codes = keys[order], ids[order], codes[order]
+    keys, codes = keys[order], codes[order]
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     sizes = np.diff(np.r_[starts, len(keys)])
     groups = _Groups(len(keys))
@@ -150,47 +153,58 @@ def _bucket_links(keys: np.ndarray, ids: np.ndarray, codes: np.ndarray, most_bit
     for start, size in zip(starts[sizes > LEAF], sizes[sizes > LEAF], strict=True):
         _search_tree(codes[start : start + size], int(start), most_bits, groups)
     linked = np.flatnonzero(groups.root != np.arange(len(keys)))
-    return ids[linked], ids[groups.root[linked]]
+    return codes[linked], codes[groups.root[linked]]
 
 
 def near_links(codes: DataFrame, most_bits: int = 3) -> DataFrame:
-    """``a, b``: links that connect all ids whose codes differ in at most ``most_bits``.
+    """``a, b``: links that connect all distinct ``fingerprint`` values that differ in at most ``most_bits``.
 
-    ``codes`` has one row per distinct ``fingerprint`` with an ``id``.  Each
-    masked pattern yields a spanning set of its links, never all pairs of a group.
+    Each masked pattern yields a spanning set of its links, never all pairs of a group.
     """
     masks = F.array(*[F.struct(F.lit(i).alias("no"), F.lit(m - (1 << 64) if m >> 63 else m).alias("mask")) for i, m in enumerate(block_masks(most_bits))])
-    dealt = (
-        codes.where("id is not null")
-        .select("id", "fingerprint", F.explode(masks).alias("m"))
-        .select("id", "fingerprint", F.xxhash64("m.no", F.col("fingerprint").bitwiseAND(F.col("m.mask"))).alias("pattern"))
+    dealt = codes.select("fingerprint", F.explode(masks).alias("m")).select(
+        F.xxhash64("m.no", F.col("fingerprint").bitwiseAND(F.col("m.mask"))).alias("pattern"), "fingerprint"
     )
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := [batch for batch in batches if batch.num_rows]:
             rows = pa.Table.from_batches(parts)
-            keys, ids, prints = (rows.column(c).to_numpy() for c in ("pattern", "id", "fingerprint"))
-            a, b = _bucket_links(keys, ids, prints.view(np.uint64), most_bits)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            links = _bucket_links(rows.column("pattern").to_numpy(), rows.column("fingerprint").to_numpy().view(np.uint64), most_bits)
+            yield pa.RecordBatch.from_arrays([pa.array(side.view(np.int64)) for side in links], ["a", "b"])
 
-    return dealt.select("pattern", "id", "fingerprint").repartition("pattern").mapInArrow(of_partition, "a long, b long").distinct()
+    return dealt.repartition("pattern").mapInArrow(of_partition, "a long, b long").distinct()
 
 
 def near_duplicate_groups(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3, most_bits: int = 3
 ) -> DataFrame:
-    """``id, fingerprint, component_id`` for every row of ``docs``.
+    """``id, key, fingerprint, group, component_id`` for every row of ``docs``.
 
-    Two fingerprints are linked if they differ in at most ``most_bits`` bits;
-    ``component_id`` is the smallest id that links reach, the row's own included.
-    Texts without words (empty or null) have fingerprint zero and are linked like
-    any other.  Repeated rows are all returned.  A row without id takes the group
-    of its fingerprint (null if no row of it has an id) and starts no links.
+    Two fingerprints are linked if they differ in at most ``most_bits`` bits.  ``group``
+    names all that links reach, and ``component_id`` is the smallest id among them, the row's
+    own included (null if none has an id).  Texts without words (empty or null) have
+    fingerprint zero and are linked like any other.  Repeated rows are all returned.
     """
     prints = stored(fingerprints(docs, id_column, text_column, shingle_words), "fingerprints")
     codes = prints.groupBy("fingerprint").agg(F.min("id").alias("id"))
-    roots = connected_components(near_links(codes, most_bits))
-    groups = codes.join(roots, codes["id"] == roots["node"], "left").select(
-        "fingerprint", F.coalesce("root", "id").alias("component_id")
-    )
-    return prints.join(groups, "fingerprint").select("id", "fingerprint", "component_id")
+    roots = connected_components(near_links(codes.select("fingerprint"), most_bits))
+    groups = codes.join(roots, codes["fingerprint"] == roots["node"], "left").select("fingerprint", "id", F.coalesce("root", "fingerprint").alias("group"))
+    names = groups.groupBy("group").agg(F.min("id").alias("component_id"))
+    named = stored(groups.select("fingerprint", "group").join(names, "group"), "fingerprint-groups")
+    return prints.join(named, "fingerprint").select("id", "key", "fingerprint", "group", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3, most_bits: int = 3) -> DataFrame:
+    """The rows of ``docs``, all columns, without near duplicates: of each group the smallest id stays.
+
+    Of rows with the same id and text one stays; a row without id stays only if no other of its group has one.
+    """
+    groups = stored(near_duplicate_groups(docs, id_column, text_column, shingle_words, most_bits), "groups")
+    keys = groups.groupBy("group", "id", "key").agg(F.count("*").alias("rows"))
+    chosen = stored(keys.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "key", "rows")).alias("c")).select("c.key", "c.rows"), "chosen")
+    gone = keys.select("key").join(chosen.where("rows = 1"), "key", "left_anti").distinct()
+    repeated = chosen.where("rows > 1").select("key")
+    keyed = docs.withColumn("_key", row_key(id_column, text_column))
+    single = keyed.join(gone.withColumnRenamed("key", "_key"), "_key", "left_anti")
+    once = keyed.join(repeated.withColumnRenamed("key", "_key"), "_key", "left_semi").dropDuplicates(["_key"])
+    return single.union(once).select(docs.columns)

@@ -68,10 +68,10 @@ def test_index_finds_all_links_of_a_dense_group(most_bits):
     centres = rng.integers(0, 1 << 63, 12, dtype=np.uint64)
     flips = np.uint64(1) << rng.integers(0, 64, (400, 5)).astype(np.uint64)
     codes = np.unique(centres[rng.integers(0, 12, 400)] ^ np.bitwise_xor.reduce(flips * (rng.random((400, 5)) < 0.4), axis=1))
-    ids = np.arange(len(codes))
-    a, b = simhash._bucket_links(np.zeros(len(codes), np.int64), ids, codes, most_bits)
+    ids = np.arange(len(codes))  # the codes are sorted
+    a, b = simhash._bucket_links(np.zeros(len(codes), np.int64), codes, most_bits)
     groups = simhash._Groups(len(codes))
-    groups.link(a, b)
+    groups.link(np.searchsorted(codes, a), np.searchsorted(codes, b))
     want = plain_groups(dict(enumerate(map(int, codes))), most_bits)
     assert [want[i] for i in ids] == [min(np.flatnonzero(groups.root == r)) for r in groups.root]
     assert len(a) < len(codes)
