@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from rankflow.sources.tables import read_table, work_dir
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """``doc_id, text, lang, source, n_chars``: one row per document."""
@@ -20,11 +22,17 @@ def documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
-    Costly per-row work is then done once, and a lost executor costs only a reread.
+    Costly per-row work is then done once, a lost executor costs only a reread, and the
+    shuffle files behind the table are freed at once.
     """
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, work_dir(df.sparkSession, purpose)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def row_key(id_column: str, text_column: str) -> Column:

@@ -29,6 +29,7 @@ from rankflow.llm.corpus import row_key, slices, stored, utf8_texts
 from rankflow.llm.rolling import Substrings, mixed
 
 ANCHOR = 64
+SHORT = np.uint64(0xFFFF)  # 16 bits are enough to sort out runs; all bytes of a window are compared later
 PIECE = 1 << 20  # window starts of a long text that are hashed at once
 TEXT = "key long, row struct<id:bigint,size:bigint,packed:binary>"
 #: A run's first window, number of windows, and how many of them have more bytes before the anchor than after it;
@@ -85,11 +86,11 @@ def runs_of_windows(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarra
         span = mixed(hashes.between(start, start + count - 1 + length) ^ shape)
         numbers, firsts = (np.array([part[i] for part in group]) for i in (0, 1))
         early = np.clip(place - side - start + 1, 0, count)
-        before = np.where(early > 0, hashes.between(np.maximum(place - side, 0), place), 0)
-        after = np.where(early < count, hashes.between(place + anchor, np.minimum(place + anchor + side, ends[-1])), 0)
+        before = np.where(early > 0, hashes.between(np.maximum(place - side, 0), place), np.uint64(0))
+        after = np.where(early < count, hashes.between(place + anchor, np.minimum(place + anchor + side, ends[-1])), np.uint64(0))
         yield (
             numbers[owner], start - (ends - sizes)[owner] + firsts[owner], count.astype(np.int32), early.astype(np.int32),
-            at_anchor[place].view(np.int64), span.view(np.int64), before.astype(np.uint32).view(np.int32), after.astype(np.uint32).view(np.int32),
+            at_anchor[place].view(np.int64), (span >> np.uint64(16)).view(np.int64), (before & SHORT).astype(np.int32), (after & SHORT).astype(np.int32),
         )
 
 
@@ -112,7 +113,7 @@ def _packed(texts: DataFrame) -> DataFrame:
         for batch in slices(batches, "text"):
             found = utf8_texts(batch.column("text"))
             row = pa.StructArray.from_arrays(
-                [batch.column("id"), pa.array(map(len, found), pa.int64()), pa.array([zstandard.compress(t, 1) for t in found], pa.binary())], ["id", "size", "packed"]
+                [batch.column("id"), pa.array(map(len, found), pa.int64()), pa.array([zstandard.compress(t, 3) for t in found], pa.binary())], ["id", "size", "packed"]
             )
             yield pa.RecordBatch.from_arrays([batch.column("key"), row], ["key", "row"])
 
@@ -124,7 +125,7 @@ def _unpacked(row: dict) -> bytes:
 
 
 def _single_windows(packed: DataFrame, parts: DataFrame, length: int) -> DataFrame:
-    """``key, start, anchor, window`` (a hash) of every window in ``parts`` of texts."""
+    """``key, start, anchor, window`` of every window in ``parts`` of texts; its hash has 96 bits in two columns."""
     names = ["key", "start", "anchor", "window"]
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,17 +141,18 @@ def _single_windows(packed: DataFrame, parts: DataFrame, length: int) -> DataFra
                     at = np.arange(count.sum()) + np.repeat(start[own] - np.cumsum(count) + count, count)
                     hashes = Substrings(text[first : first + PIECE + 3 * length])
                     found = hashes.between(at - first, at - first + length).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), key)), pa.array(at), pa.array(np.repeat(anchor[own], count)), pa.array(found)], names)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), key)), pa.array(at), pa.array(np.repeat(anchor[own], count).astype(np.int32)), pa.array(found)], names)
 
     grouped = parts.groupBy("key").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("parts"))
-    return packed.join(grouped, "key").select("key", "row", "parts").mapInArrow(of_batches, "key long, start long, anchor long, window long")
+    return packed.join(grouped, "key").select("key", "row", "parts").mapInArrow(of_batches, "key long, start long, anchor int, window long")
 
 
 def _repeated(texts: DataFrame, packed: DataFrame, length: int) -> DataFrame:
     """``key, start, windows``: the runs of windows that also start elsewhere."""
     runs = _runs(texts, length)
     groups = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("span").alias("low"), F.max("span").alias("high")).where("n > 1")
-    shared = stored(runs.join(groups.select("anchor", (F.col("low") == F.col("high")).alias("equal")), "anchor"), "shared-runs")
+    groups = stored(groups.select("anchor", (F.col("low") == F.col("high")).alias("equal")), "shared-anchors")
+    shared = stored(runs.join(groups, "anchor"), "shared-runs")  # Spark can split this join at a frequent anchor
     unequal = shared.where("not equal")
     first = F.min(F.struct("key", "start", "windows", "early", "before", "after")).alias("run")
     kinds = stored(unequal.groupBy("anchor", "span").agg(F.count("*").alias("n"), first), "run-kinds")
