@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankflow.sources.tables import work_dir
+
 
 def top_k_per(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int | None,
               position: str = "position") -> DataFrame:
@@ -27,23 +29,28 @@ def top_k_per(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: in
     return df.orderBy(*order).limit(k).withColumn(position, F.row_number().over(w))
 
 
+def sorted_once(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``df`` sorted by Spark and written once, with each row's ``_pid`` (sorted partition) and ``_idx`` in it.
+
+    Spark may cut the same sort differently each time it runs, so whatever is counted
+    per partition and whatever uses the counts must read this one copy.
+    """
+    target = work_dir(df.sparkSession, "sorted")
+    index = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # the lower 33 bits count within a partition
+    df.orderBy(*order).select("*", F.spark_partition_id().alias("_pid"), index.alias("_idx")).write.parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
 def global_position(df: DataFrame, order: Sequence[Column], position: str = "position") -> DataFrame:
     """Number all rows 1..n in ``order`` without moving them into one partition.
 
-    The rows are range-partitioned and sorted by Spark; each sorted partition is
-    counted, the counts (one row per partition) give each partition's offset, and
-    a row's position is its partition offset plus its index within the partition
-    (``monotonically_increasing_id`` keeps the partition id in its upper 31 bits and
-    the index in the lower 33).  ``order`` must be a total order for a stable result.
+    A row's position is its index in its sorted partition plus the sizes of the
+    partitions before it (one row per partition).
     """
-    ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_idx", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    )
-    sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_pid", "_offset")
+    ordered = sorted_once(df, order)
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size")).select(
+        "_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     numbered = ordered.join(F.broadcast(offsets), "_pid")
     return numbered.withColumn(position, (F.col("_offset") + F.col("_idx") + 1).cast("int")).drop(
         "_pid", "_idx", "_offset"

@@ -1,133 +1,58 @@
 """Exact, interpolated quantiles that never gather a whole group in one task.
 
-Spark's ``percentile`` keeps a value-to-count map of each group in one task, which
-is fine when a column takes few distinct values (ranks, day counts) but not for
-measures such as velocities, where one category may hold a third of all rows.
-
-``exact_quantiles`` first collapses repeated values (a partial aggregation) and
-measures the largest number of distinct values in any group with one small
-action.  When that number is within ``max_group_values`` the value-count pairs
-go straight into Spark's ``percentile`` (memory per group is then proven
-bounded).  Beyond it, three distributed passes are used instead:
-
-1. ``percentile_approx`` (a mergeable sketch, aggregated partially on every
-   executor) cuts each group's value range into ``buckets`` pieces;
-2. counts per bucket, with a running total over at most ``buckets`` rows per
-   group, tell which bucket holds each wanted order statistic;
-3. only the values inside those buckets are sorted to read the exact order
-   statistics, which are then interpolated linearly (``q * (n - 1)``, as in the
-   usual "linear" definition).
-
-The result equals ``percentile(value, q)`` exactly; only the amount of data
-sorted per group shrinks by roughly ``buckets / (2 * len(quantiles))``.
+Spark's ``percentile`` keeps a value-to-count map of each group in one task.  Here the
+distinct values of all groups are counted, sorted once over the cluster, and numbered
+by running totals inside each sorted partition plus the totals of the partitions
+before it.  The wanted order statistics are then picked by an ordinary aggregation.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankflow.sources.tables import ensure_checkpoint_dir
-
-_KEY = "_quantile_group"
+from rankflow.functions.frames import sorted_once
 
 
 def exact_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    quantiles: Mapping[str, float],
-    *,
-    count_name: str | None = None,
-    buckets: int = 128,
-    accuracy: int = 2_000,
-    max_group_values: int = 1_000_000,
+    df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], *, count_name: str | None = None
 ) -> DataFrame:
-    """One row per group of ``keys`` having a non-NULL ``value``.
+    """One row per group of ``keys`` having a non-NULL ``value``; equal to ``percentile(value, q)``.
 
     Columns: the keys, optionally ``count_name`` (count of non-NULL values) and one
     double column per entry of ``quantiles`` (name -> probability in [0, 1]).
     Groups without any non-NULL value are absent; join back with ``left`` to keep them.
     """
-    keys = list(keys)
-    group = keys if keys else [_KEY]
-    vals = df.select(*(keys or [F.lit(0).alias(_KEY)]), F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v")
-    )
-    # The value counts are written once to the shared checkpoint folder: the width check and
-    # the final aggregation both read them there instead of recomputing the input twice.
-    ensure_checkpoint_dir(df.sparkSession)
-    counted = vals.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c")).checkpoint(eager=True)
-    widest = counted.groupBy(*group).count().agg(F.max("count")).first()[0]
-    if widest is None or widest <= max_group_values:
-        out = counted.groupBy(*group).agg(
-            *[F.percentile("_v", float(q), F.col("_c")).alias(name) for name, q in quantiles.items()],
-            *([F.sum("_c").alias(count_name)] if count_name else []),
-        )
-        return out.drop(_KEY) if not keys else out
-    return _bucketed(vals, keys, group, quantiles, count_name, buckets, accuracy)
-
-
-def _bucketed(vals, keys, group, quantiles, count_name, buckets, accuracy) -> DataFrame:
-
-    # Pass 1: bucket boundaries from a mergeable sketch.
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = vals.groupBy(*group).agg(
-        F.percentile_approx("_v", probs, accuracy).alias("_bounds"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    # Collapse repeated values first; counts travel with them.
-    hist = vals.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    hist = hist.join(bounds, group).select(
-        *group, "_v", "_c", "_n", F.size(F.filter("_bounds", lambda b: b < F.col("_v"))).alias("_b")
-    )
-
-    # Pass 2: running totals over the (few) buckets of each group.
-    per_bucket = hist.groupBy(*group, "_b").agg(F.sum("_c").alias("_bc"), F.first("_n").alias("_n"))
-    w = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("_before", F.coalesce(F.sum("_bc").over(w), F.lit(0)))
-
-    # Wanted 0-based positions: floor and ceil of q * (n - 1) for each quantile.
-    names = list(quantiles)
-    wanted = per_bucket.select(*group, "_n").distinct().select(
-        *group,
-        "_n",
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(name).alias("_q"), (F.lit(float(q)) * (F.col("_n") - 1)).alias("_p"))
-                for name, q in quantiles.items()
-            ])
-        ).alias("_t"),
-    ).select(*group, "_n", "_t._q", "_t._p")
-    wanted = wanted.select(
-        *group, "_n", "_q", "_p",
-        F.explode(F.array_distinct(F.array(F.floor("_p").cast("long"), F.ceil("_p").cast("long")))).alias("_pos"),
-    )
-    located = wanted.join(per_bucket.drop("_n"), group).where(
-        (F.col("_pos") >= F.col("_before")) & (F.col("_pos") < F.col("_before") + F.col("_bc"))
-    ).select(*group, "_q", "_p", "_pos", "_b", "_before")
-
-    # Pass 3: sort only the buckets that hold a wanted position.
-    needed = located.select(*group, "_b").distinct()
-    inside = hist.join(needed, group + ["_b"], "left_semi")
-    wv = Window.partitionBy(*group, "_b").orderBy("_v")
-    inside = inside.withColumn("_upto", F.sum("_c").over(wv.rowsBetween(Window.unboundedPreceding, 0)))
-    picked = located.join(inside.select(*group, "_b", "_v", "_c", "_upto"), group + ["_b"]).where(
-        (F.col("_pos") >= F.col("_before") + F.col("_upto") - F.col("_c"))
-        & (F.col("_pos") < F.col("_before") + F.col("_upto"))
-    )
-    lo_hi = picked.groupBy(*group, "_q", "_p").agg(
-        F.min_by("_v", "_pos").alias("_lo"), F.max_by("_v", "_pos").alias("_hi")
-    )
-    result = lo_hi.select(
-        *group, "_q",
-        (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (F.col("_p") - F.floor("_p"))).alias("_value"),
-    )
-    out = result.groupBy(*group).pivot("_q", names).agg(F.first("_value"))
-    if count_name:
-        out = out.join(bounds.select(*group, F.col("_n").alias(count_name)), group)
-    if not keys:
-        out = out.drop(_KEY)
-    return out
+    group = [f"_k{i}" for i in range(len(keys))]
+    values = df.select(*[F.col(k).alias(g) for k, g in zip(keys, group, strict=True)], F.col(value).cast("double").alias("_v"))
+    counts = values.where(F.col("_v").isNotNull() & ~F.isnan("_v")).groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ordered = sorted_once(counts, [*group, "_v"])
+    # Per group, one row for each partition that holds some of it.
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy(*group, "_pid").agg(F.sum("_c").alias("_size")).select(
+        *[F.col(g).alias(f"{g}_") for g in group], F.col("_pid").alias("_part"),
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"),
+        F.sum("_size").over(Window.partitionBy(*group)).alias("_n"))
+    same = F.col("_pid") == F.col("_part")
+    for g in group:
+        same = same & F.col(g).eqNullSafe(F.col(f"{g}_"))
+    inside = Window.partitionBy("_pid", *group).orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0)
+    placed = ordered.withColumn("_upto", F.sum("_c").over(inside)).join(parts, same).withColumn(
+        "_upto", F.col("_upto") + F.col("_before"))
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((position >= F.col("_upto") - F.col("_c")) & (position < F.col("_upto")), F.col("_v")))
+
+    named, out = [], []
+    for i, (name, q) in enumerate(quantiles.items()):
+        place = F.lit(float(q)) * (F.col("_n") - 1)
+        named += [at(F.floor(place)).alias(f"_lo{i}"), at(F.ceil(place)).alias(f"_hi{i}")]
+        low, high = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        place = F.lit(float(q)) * (F.col("_n") - 1)
+        mixed = (F.ceil(place) - place) * low + (place - F.floor(place)) * high
+        out.append(F.when(low == high, low).otherwise(mixed).alias(name))
+    found = placed.groupBy(*group).agg(F.max("_n").alias("_n"), *named).where("_n is not null")
+    total = [F.col("_n").alias(count_name)] if count_name else []
+    return found.select(*[F.col(g).alias(k) for k, g in zip(keys, group, strict=True)], *total, *out)

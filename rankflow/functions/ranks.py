@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankflow.functions.frames import sorted_once
+
 
 def average_ranks(df: DataFrame, column: str, name: str) -> DataFrame:
     """Map each distinct non-NULL value of ``column`` to its 1-based average rank over ``df``.
@@ -15,7 +17,7 @@ def average_ranks(df: DataFrame, column: str, name: str) -> DataFrame:
     partition) gives the rows before each value, so no task sees the whole column.
     """
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_c"))
-    ordered = counts.orderBy(column).withColumn("_pid", F.spark_partition_id())
+    ordered = sorted_once(counts, [column])
     within = ordered.withColumn(
         "_upto", F.sum("_c").over(Window.partitionBy("_pid").orderBy(column).rowsBetween(Window.unboundedPreceding, 0))
     )

@@ -134,8 +134,8 @@ def polynomial_trend(weekly: DataFrame, degree: int = 3) -> DataFrame:
     rows = weekly.select("week", x.alias("x"), F.col("median_views").cast("double").alias("actual"))
     rows = rows.withColumn("fitted", fitted_value(fit, F.col("x")))
     r2 = rows.agg(F.avg("actual").alias("_m")).crossJoin(rows).agg(
-        (1 - F.sum(F.pow(F.col("actual") - F.col("fitted"), 2))
-         / F.sum(F.pow(F.col("actual") - F.col("_m"), 2))).alias("r_squared"))
+        (1 - F.try_divide(F.sum(F.pow(F.col("actual") - F.col("fitted"), 2)),
+                          F.sum(F.pow(F.col("actual") - F.col("_m"), 2)))).alias("r_squared"))
     return rows.crossJoin(r2)
 
 

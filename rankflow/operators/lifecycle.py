@@ -243,11 +243,12 @@ def export_lifecycles(life: DataFrame, path: str, market: str | None = None, cat
                       band: str | None = None, text: str | None = None) -> DataFrame:
     """Write every matching lifecycle, ordered, as one CSV file with a header under ``path``.
 
-    Rows are sorted by Spark's distributed sort; only the final file write is a
-    single task, which is what a one-file download needs.  Returns the rows written.
+    One task sorts and writes the rows, as a one-file download needs.  Titles keep their
+    blanks; quotes inside them are doubled.  Returns the rows written.
     """
     rows = filter_lifecycles(life, market, category, band, text).select(*EXPORT_COLUMNS).orderBy(*lifecycle_order())
-    rows.coalesce(1).write.option("header", True).csv(path)
+    (rows.coalesce(1).write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
     return rows
 
 

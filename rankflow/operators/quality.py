@@ -186,25 +186,6 @@ def enrichment_coverage(raw: DataFrame) -> DataFrame:
                       share("enriched", "rows", 100.0).alias("enriched_pct"))
 
 
-RAW_COLUMNS = ["kind", "etag", "id", "snippet", "statistics", "content_details", "category_name", "channel_name",
-               "channel_subscriber_count", "channel_view_count", "channel_video_count", "fetch_timestamp",
-               "fetch_date", "region_code", "trending_rank", "schema_version"]
-
-
-def conform_schema(raw: DataFrame, expected: Sequence[str] = tuple(RAW_COLUMNS)) -> tuple[DataFrame, DataFrame]:
-    """Project ``raw`` to the ``expected`` columns (absent ones as NULL text) and report which are absent.
-
-    Returns ``(conformed, report)``; the report has one row per expected column
-    that ``raw`` lacks.  Frames of different schema versions conform to the same
-    columns, so they can be combined with ``unionByName``.
-    """
-    present = set(raw.columns)
-    conformed = raw.select(*[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in expected])
-    missing = [c for c in expected if c not in present]
-    report = raw.sparkSession.createDataFrame([(c,) for c in missing], "missing_column string")
-    return conformed, report
-
-
 def schema_version_mix(raw: DataFrame) -> DataFrame:
     """Per schema version and versioned field: rows, NULL rows, and whether the field is absent."""
     rows = raw.select(F.coalesce("schema_version", F.lit("legacy")).alias("version"), *VERSIONED_FIELDS)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.operators import prepare as pr
-from rankflow.operators import quality as ql
 from rankflow.sources import archive as ar
 from rankflow.sources import snapshots as sn
 from rankflow.sources.tables import board_entries, read_table, work_dir
@@ -32,12 +31,13 @@ def files_without_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_snapshots(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Verdict per archived snapshot; rejected snapshots' rows are written to a quarantine table."""
+    """Verdict per archived snapshot; the rows of rejected ones are written to a quarantine table, an empty
+    snapshot as one row of its id and reasons."""
     entries = board_entries(spark, base_dir)
     verdicts = sn.validate_snapshots(read_table(spark, base_dir, "snapshot_files"), entries)
     target = quarantine_path or work_dir(spark, "quarantine")
     rejected = verdicts.where(~F.col("accepted")).select("snapshot_id", "reasons")
-    entries.join(rejected, "snapshot_id").write.mode("append").parquet(target)
+    entries.join(rejected, "snapshot_id", "right").write.mode("append").parquet(target)
     return verdicts
 
 
@@ -77,11 +77,6 @@ def write_snapshot_envelopes(spark: SparkSession, base_dir: str, path: str | Non
     return ar.write_snapshot_envelopes(board_entries(spark, base_dir), path or work_dir(spark, "envelopes"))
 
 
-def conform_schema(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Expected raw columns the archive lacks (one row per missing column)."""
-    return ql.conform_schema(board_entries(spark, base_dir))[1]
-
-
 def build_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest lookup per channel on the board."""
     return ar.channel_dimension(read_table(spark, base_dir, "channel_snapshots"), board_entries(spark, base_dir))
@@ -104,7 +99,6 @@ def ingest_landed_snapshots(spark: SparkSession, base_dir: str, out_dir: str | N
 
 __all__ = [
     "write_snapshot_envelopes",
-    "conform_schema",
     "read_snapshot_files",
     "validate_snapshots",
     "first_capture_per_window",

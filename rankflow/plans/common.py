@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankflow.operators import lifecycle as lc
 from rankflow.operators import prepare as pr
-from rankflow.sources.tables import board_entries, path_exists
+from rankflow.sources.tables import board_entries
 
 
 HISTORY_SETTING = "rankflow.history.path"
+HISTORY_ARCHIVE = "rankflow.history.archive"
 
 
 def load_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """The momentum-annotated history of board rows of the archive at ``base_dir``.
 
-    When the session names a persisted history (``rankflow.history.path``, as
-    written by the ``build_observation_history`` job), reports read it instead of
-    re-deriving the series pass from the raw rows.
+    The session may name a persisted history (``rankflow.history.path``, as written by
+    the ``build_observation_history`` job) and the archive that it was built from
+    (``rankflow.history.archive``).  Reports on that archive then read it instead of
+    re-deriving the series pass from the raw rows; a missing history is an error.
     """
     stored = spark.conf.get(HISTORY_SETTING, None)
-    if stored and path_exists(spark, stored):
+    if stored and spark.conf.get(HISTORY_ARCHIVE, "").rstrip("/") == base_dir.rstrip("/"):
         return spark.read.parquet(stored)
     return pr.history(board_entries(spark, base_dir))
 

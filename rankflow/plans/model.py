@@ -20,15 +20,18 @@ from pyspark.sql import functions as F
 from rankflow.operators import model as md
 from rankflow.operators import prepare as pr
 from rankflow.plans.common import load_history
-from rankflow.sources.tables import ensure_checkpoint_dir, path_exists, shared_root, work_dir
+from rankflow.sources.tables import board_entries, ensure_checkpoint_dir, path_exists, shared_root, work_dir
 
 MODEL_NAMES = ("baseline", "logistic", "forest")
-# Model folders trained in this process, by (shared folder, archive path).
-_TRAINED: dict[tuple[str, str], str] = {}
+# Model folders trained in this process, by shared folder, archive path and archive contents.
+_TRAINED: dict[tuple, str] = {}
 
 
-def _key(spark: SparkSession, base_dir: str) -> tuple[str, str]:
-    return shared_root(spark), os.path.abspath(base_dir)
+def _key(spark: SparkSession, base_dir: str) -> tuple:
+    """Changes with any change of the archive's snapshots, so a changed archive gets a new model."""
+    row = F.xxhash64("snapshot_id", "id", "region_code", "fetch_timestamp", "trending_rank", "statistics")
+    state = board_entries(spark, base_dir).agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)"))).first()
+    return shared_root(spark), base_dir, *state
 
 
 def model_dir(spark: SparkSession, base_dir: str) -> str:
@@ -114,7 +117,9 @@ def trained(spark: SparkSession, base_dir: str) -> str:
 
 def selected_name(spark: SparkSession, target: str) -> str:
     row = spark.read.parquet(f"{target}/metrics").where("selected").first()
-    return row["model"] if row else "forest"
+    if row is None:
+        raise ValueError(f"no model is marked as selected in {target}/metrics")
+    return row["model"]
 
 
 def evaluate_models(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -37,14 +37,41 @@ def test_window_start_and_ratio(spark):
     assert [r.r for r in rows] == [None, 0.5]
 
 
-@pytest.mark.parametrize("widest", [1_000_000, 3])
-def test_exact_quantiles_both_paths(spark, widest):
+@pytest.fixture()
+def uneven_sorts(spark):
+    """Sorts into many partitions whose borders differ from run to run."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "7",
+                "spark.sql.execution.rangeExchange.sampleSizePerPartition": "1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_positions_have_no_gaps_over_many_partitions(spark, uneven_sorts):
+    df = spark.range(0, 20_000, 1, 9).select((F.col("id") * 7919 % 20_011).alias("k"), F.lit("x").alias("_other"))
+    rows = global_position(df, [F.col("k").desc()]).orderBy("position").collect()
+    assert [r.position for r in rows] == list(range(1, 20_001))
+    assert all(a.k > b.k for a, b in zip(rows, rows[1:]))
+
+
+def test_exact_quantiles_of_a_group_over_many_partitions(spark, uneven_sorts):
+    df = spark.range(30_000).select(F.when(F.col("id") % 3 > 0, "hot").alias("g"), (F.col("id") * 31 % 9_973).alias("v"))
+    got = sorted(map(str, exact_quantiles(df, ["g"], "v", {"a": 0.1, "b": 0.5, "c": 1.0}, count_name="n").collect()))
+    want = df.groupBy("g").agg(F.count("v").alias("n"), *[F.percentile("v", q).alias(c) for c, q in (("a", 0.1), ("b", 0.5), ("c", 1.0))])
+    assert got == sorted(map(str, want.collect()))
+    assert exact_quantiles(df.limit(0), [], "v", {"a": 0.5}).count() == 0
+
+
+def test_exact_quantiles_with_ties_and_nulls(spark):
     rng = random.Random(7)
     # Values with repeats (5.0) and missing ones (None), so ties and NULLs both occur.
     data = [(g, rng.choice([rng.random() * 100, 5.0, None])) for g in ("a", "b", "c") for _ in range(300)]
     df = spark.createDataFrame(data, "g string, v double")
     got = {r.g: (r.q1, r.med, r.n) for r in exact_quantiles(
-        df, ["g"], "v", {"q1": 0.25, "med": 0.5}, count_name="n", max_group_values=widest, buckets=8).collect()}
+        df, ["g"], "v", {"q1": 0.25, "med": 0.5}, count_name="n").collect()}
     for g in ("a", "b", "c"):
         vals = np.array([v for k, v in data if k == g and v is not None])
         assert got[g][2] == len(vals)

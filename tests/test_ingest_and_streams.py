@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rankflow.plans import boards
 from rankflow.sources import archive as ar
 from rankflow.sources import snapshots as sn
 from rankflow.sources.tables import board_entries, read_table
+from rankflow.operators import prepare as pr
 from rankflow.streaming import ingest, latest_state
 from tests.oracle import normalized
 
@@ -65,6 +68,46 @@ def test_batch_ingest_picks_earliest_and_reruns_clean(spark, scratch_dir):
     assert reasons[3] == ["unparsable"] and reasons[4] == ["empty"] and reasons[5] == ["duplicate_id"]
 
 
+def test_ingest_of_junk_unreadable_times_and_failures(spark, scratch_dir):
+    """A first run that accepts nothing, then a file without a readable time, then a run that fails."""
+    files = spark.createDataFrame([], "snapshot_id long, source_path string, region_code string, "
+                                      "fetched_at string, landed_at timestamp")
+    paths = [os.path.join(scratch_dir, p) for p in ("archive", "audit", "quarantine")]
+    landed = landed_table(spark)
+    assert ar.ingest_landed_snapshots(spark, landed.where("file_id in (3, 4)"), files, *paths).count() == 0
+    untimed = spark.createDataFrame([(9, "x", json.dumps([item("z", 1, "soon")]))], "file_id long, path string, body string")
+    untimed = untimed.withColumn("landed_at", F.timestamp_seconds(F.lit(1704067200)))
+    for _ in range(2):
+        assert ar.ingest_landed_snapshots(spark, untimed, files, *paths).count() == 0
+    assert {tuple(r.reasons) for r in spark.read.parquet(paths[2]).where("file_id = 9").collect()} == {("unreadable_timestamp",)}
+    failing = landed.withColumn("body", F.when(F.col("file_id") > 0, F.raise_error(F.lit("disk on fire"))).otherwise(F.col("body")))
+    with pytest.raises(Exception, match="disk on fire"):
+        ar.ingest_landed_snapshots(spark, failing, files, *paths)
+    audit = spark.read.parquet(paths[1]).orderBy("started_at").collect()
+    assert [a.status for a in audit] == ["SUCCESS"] * 3 + ["FAILED"]
+    assert "disk on fire" in audit[-1].error_message and audit[-1].records_written == 0
+
+
+def test_envelopes_hold_each_item_once(spark, odd, scratch_dir):
+    entries = spark.read.parquet(os.path.join(odd, "board_entries.parquet"))
+    ar.write_snapshot_envelopes(entries, scratch_dir + "/envelopes")
+    kept = pr.board_rows(pr.normalize_observations(entries)).groupBy("region_code", "window_start").count().collect()
+    written = spark.read.json(scratch_dir + "/envelopes").select("metadata.record_count", F.size("items").alias("n")).collect()
+    assert sorted(r["count"] for r in kept) == sorted(r.n for r in written) == sorted(r.record_count for r in written)
+
+
+def test_exported_titles_survive(spark, odd, scratch_dir):
+    from rankflow.operators import lifecycle as lc
+    from rankflow.plans.common import load_lifecycles
+
+    title = F.concat(F.lit(' a "b", '), F.coalesce("last_title", F.lit("")), F.lit("\n c "))
+    rows = lc.export_lifecycles(load_lifecycles(spark, odd).withColumn("last_title", title), scratch_dir + "/csv")
+    part = next(f for f in os.listdir(scratch_dir + "/csv") if f.endswith(".csv"))
+    with open(os.path.join(scratch_dir, "csv", part), encoding="utf-8", newline="") as fh:
+        titles = [r["last_title"] for r in csv.DictReader(fh)]
+    assert sorted(titles) == sorted(r.last_title for r in rows.collect())
+
+
 def test_ingest_stream_equals_batch_after_restart(spark, scratch_dir):
     landed = landed_table(spark)
     files = spark.createDataFrame([], "snapshot_id long, source_path string, region_code string, "

@@ -75,3 +75,9 @@ def test_fit_needs_four_weeks(spark):
                                    "week date, videos long, median_views double, median_likes double")
     assert ct.polynomial_trend(weekly).count() == 0
     assert ct.trend_forecast(spark, weekly).count() == 0
+
+
+def test_trend_of_equal_medians_has_no_strength(spark):
+    weekly = spark.sql("SELECT date_add(DATE'2024-01-01', CAST(7 * id AS INT)) AS week, 500.0D AS median_views FROM range(6)")
+    rows = ct.polynomial_trend(weekly).collect()
+    assert len(rows) == 6 and {r.r_squared for r in rows} == {None}

@@ -60,14 +60,18 @@ def test_results_do_not_depend_on_partitioning(raw):
 
 def test_reports_from_a_persisted_history_match(spark, sf001, scratch_dir):
     from rankflow.plans import boards, collection
-    from rankflow.plans.common import HISTORY_SETTING
+    from rankflow.plans.common import HISTORY_ARCHIVE, HISTORY_SETTING
 
     fresh = normalized(boards.rising_items(spark, sf001).collect())
     path = os.path.join(scratch_dir, "history")
     collection.build_observation_history(spark, sf001, path)
     spark.conf.set(HISTORY_SETTING, path)
+    spark.conf.set(HISTORY_ARCHIVE, sf001)
     try:
         stored = normalized(boards.rising_items(spark, sf001).collect())
+        other = boards.load_history(spark, os.path.join(os.path.dirname(sf001), "sf0.001"))
+        assert path not in "".join(other.inputFiles())
     finally:
         spark.conf.unset(HISTORY_SETTING)
+        spark.conf.unset(HISTORY_ARCHIVE)
     assert stored == fresh
