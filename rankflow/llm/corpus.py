@@ -49,7 +49,7 @@ def utf8_texts(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text_column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text_column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most_bytes`` of text, to bound a task's memory."""
     for batch in batches:
         first = size = 0

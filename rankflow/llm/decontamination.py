@@ -136,7 +136,7 @@ def contained_items(
 
     def pairs(index: ItemIndex):
         def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text", 2 << 20):
+            for batch in slices(batches, "text", 1 << 19):
                 rows = [(text, item, size, shared, shared / size) for text, item, size, shared in index.found_in(_lower(batch.column("text")))]
                 if rows:
                     number, *rest = zip(*rows, strict=True)
@@ -164,7 +164,7 @@ def without_items(
 
     def clean(index: ItemIndex):
         def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, text_column, 2 << 20):
+            for batch in slices(batches, text_column, 1 << 19):
                 keep = np.ones(batch.num_rows, bool)
                 keep[[text for text, *_ in index.found_in(_lower(batch.column(text_column)))]] = False
                 yield batch.filter(pa.array(keep))

@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 from rankflow.llm.corpus import slices
 from rankflow.llm.vocabulary import SPACE, Vocabulary, runs
 
-KEPT_RUNS = 300_000  # encoded runs that a task remembers; beyond that it starts afresh
+KEPT_RUNS = 150_000  # encoded runs that a task remembers; beyond that it starts afresh
 
 
 class MergeEncoder:
@@ -97,7 +97,7 @@ def encoded(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_co
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = MergeEncoder(vocabulary)
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text"):
             found = [encoder.encode(text or "") for text in batch.column("text").to_pylist()]
             offsets = np.cumsum([0, *map(len, found)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
@@ -128,7 +128,7 @@ def disagreements(docs: DataFrame, model_file: str, id_column: str = "doc_id", t
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library, encoder, decoder = SentencePieceProcessor(model_file=model_file), MergeEncoder(vocabulary), PieceDecoder(vocabulary)
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text"):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             own = [np.frombuffer(encoder.encode(text), np.int32) for text in texts]
             theirs = library.encode(texts, num_threads=1)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rankflow.llm.corpus import slices
 from rankflow.llm.vocabulary import Vocabulary, runs
 
-KEPT_RUNS = 500_000
+KEPT_RUNS = 250_000
 UNKNOWN_PENALTY = 10.0
 
 
@@ -77,7 +77,7 @@ def token_counts(docs: DataFrame, model_file: str, id_column: str = "doc_id", te
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = UnigramCounter(vocabulary)
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text"):
             counts = [counter.count(text or "") for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(counts, pa.int64())], ["id", "n_tokens"])
 
