@@ -165,7 +165,8 @@ def _repeated(texts: DataFrame, packed: DataFrame, length: int) -> DataFrame:
     ).select("anchor", "key", "s.*").where("windows > 0")
     several = sides.groupBy("anchor", "side", "digit").count().where("count > 1").drop("count")
     windows = _single_windows(packed, sides.join(several, ["anchor", "side", "digit"]), length)
-    again = windows.groupBy("anchor", "window").count().where("count > 1").drop("count")
+    # Counted in a job of its own, whose shuffles are gone before the windows are dealt out again with their places.
+    again = stored(windows.groupBy("anchor", "window").count().where("count > 1").drop("count"), "repeated-windows")
     single = windows.join(again, ["anchor", "window"]).select("key", "start", F.lit(1).alias("windows"))
     whole = shared.where("equal").select("key", "start", "windows").union(alike.select("key", "start", "windows"))
     return whole.union(single)
