@@ -13,11 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankflow.functions import exact_quantiles, share
+from rankflow.functions import exact_quantiles, integral_long, share, utc_date
 from rankflow.functions.frames import fill_calendar, top_k_per
 from rankflow.functions.ranks import average_ranks
 from rankflow.operators.prepare import HISTORY_SQL
 
+# Size tiers of channels, smallest first.
+SIZE_TIERS = ("small", "medium", "large", "very_large")
+
 
 def frequency(*extra: Column) -> list[Column]:
     """How often a group trends: distinct videos, rows and distinct UTC days."""
@@ -130,6 +133,31 @@ def channel_size_tiers(hist: DataFrame) -> DataFrame:
     return subs.crossJoin(cuts).select("channel_name", "subscribers", tier.alias("tier"))
 
 
+def channel_tier_movement(channel_snapshots: DataFrame) -> DataFrame:
+    """Each channel's size tier per day and whether it moved since the day before that has a count.
+
+    The tiers are cut at the quartiles of the channels' first daily counts and hold for the
+    whole history.  A channel has one count per day, so its window is bounded by the calendar.
+    """
+    subs = integral_long("subscriber_count")
+    daily = channel_snapshots.where(subs.isNotNull()).groupBy("channel_id", utc_date("captured_at").alias("day")).agg(
+        F.max(F.struct("captured_at", subs.alias("subscribers")))["subscribers"].alias("subscribers"))
+    first = daily.groupBy("channel_id").agg(F.min_by("subscribers", "day").alias("_first"))
+    cuts = exact_quantiles(first, [], "_first", {"_q1": 0.25, "_q2": 0.5, "_q3": 0.75})
+    s, level = F.col("subscribers"), F.col("_level")
+    levels = sum((s > F.col(q)).cast("int") for q in ("_q1", "_q2", "_q3"))
+    w = Window.partitionBy("channel_id").orderBy("day")
+    moved = daily.crossJoin(cuts).withColumn("_level", levels).withColumn("_previous", F.lag("_level").over(w))
+
+    def name(c):
+        return F.when(c.isNotNull(), F.element_at(F.array(*[F.lit(t) for t in SIZE_TIERS]), c + 1))
+
+    movement = F.when(level > F.col("_previous"), "up").when(level < F.col("_previous"), "down").when(
+        level == F.col("_previous"), "same")
+    return moved.select("channel_id", "day", "subscribers", name(level).alias("tier"),
+                        name(F.col("_previous")).alias("previous_tier"), movement.alias("movement"))
+
+
 def size_tier_performance(hist: DataFrame, tiers: DataFrame | None = None) -> DataFrame:
     """Per tier: distinct channels and videos, rows, mean and median rank (non-NULL ranks).
 
@@ -364,3 +392,22 @@ SELECT channel_name,
   avg(engagement_rate) AS mean_engagement
 FROM hist WHERE channel_name IN (SELECT channel_name FROM top) GROUP BY channel_name
 """
+
+CHANNEL_TIER_MOVEMENT_SQL = r"""
+WITH c AS (SELECT channel_id, captured_at AT TIME ZONE 'UTC' AS taken,
+             CASE WHEN regexp_full_match(trim(subscriber_count), '-?[0-9]+(\.0+)?')
+                  THEN try_cast(regexp_extract(trim(subscriber_count), '^(-?[0-9]+)', 1) AS BIGINT) END AS n
+           FROM channel_snapshots),
+d AS (SELECT channel_id, CAST(taken AS DATE) AS day, n AS subscribers FROM c WHERE n IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY channel_id, CAST(taken AS DATE) ORDER BY taken DESC, n DESC) = 1),
+f AS (SELECT arg_min(subscribers, day) AS n FROM d GROUP BY channel_id),
+q AS (SELECT quantile_cont(n, 0.25) AS q1, quantile_cont(n, 0.5) AS q2, quantile_cont(n, 0.75) AS q3 FROM f),
+l AS (SELECT channel_id, day, subscribers,
+        CASE WHEN subscribers <= q1 THEN 1 WHEN subscribers <= q2 THEN 2 WHEN subscribers <= q3 THEN 3 ELSE 4 END AS i
+      FROM d, q),
+m AS (SELECT *, lag(i) OVER (PARTITION BY channel_id ORDER BY day) AS p FROM l)
+SELECT channel_id, day, subscribers, ['small', 'medium', 'large', 'very_large'][i] AS tier,
+  ['small', 'medium', 'large', 'very_large'][p] AS previous_tier,
+  CASE WHEN i > p THEN 'up' WHEN i < p THEN 'down' WHEN i = p THEN 'same' END AS movement
+FROM m
+"""

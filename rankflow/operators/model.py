@@ -19,7 +19,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankflow.functions import exact_quantiles, share
@@ -115,6 +115,35 @@ def dataset_profile(labels: DataFrame) -> DataFrame:
                       "first_date", "last_date", "duplicate_keys")
 
 
+def training_profile(features: DataFrame) -> DataFrame:
+    """Before training: NULLs per feature, and rows per category and per number of markets.
+
+    Grouping sets count all three sections in one pass over the feature rows.
+    """
+    sets = ["category_name", "regions_trending_today"]
+    counts = features.groupingSets([[sets[0]], [sets[1]], []], *sets).agg(
+        F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("_rows"),
+        # A grouped column is NULL where its set leaves it out, so count through the reach flag, set with it.
+        *[F.count_if(F.col(_null_source(c)).isNull()).alias(f"_null_{c}") for c in NUMERIC_FEATURES])
+    nulls = [F.struct(F.lit("nulls").alias("section"), F.lit(c).alias("name"), F.col(f"_null_{c}").alias("rows"))
+             for c in NUMERIC_FEATURES]
+
+    def value(section: str, c: str) -> Column:
+        return F.array(F.struct(F.lit(section).alias("section"), F.col(c).cast("string").alias("name"),
+                                F.col("_rows").alias("rows")))
+
+    cells = (F.when(F.col("_set") == 3, F.array(*nulls)).when(F.col("_set") == 1, value("category", sets[0]))
+             .otherwise(value("reach", sets[1])))
+    # One row per category and per number of markets: small enough for one window.
+    total = F.max(F.when(F.col("_set") == 3, F.col("_rows"))).over(Window.partitionBy())
+    return counts.select(total.alias("_all"), cells.alias("_cells")).select("_all", F.explode("_cells").alias("c")).select(
+        "c.section", "c.name", "c.rows", share("c.rows", "_all", 100.0).alias("pct"))
+
+
+def _null_source(feature: str) -> str:
+    return "cross_region_today" if feature == "regions_trending_today" else feature
+
+
 def _fill_statement(medians: dict, modes: dict) -> str:
     cols = []
     for c in NUMERIC_FEATURES:
@@ -362,3 +391,11 @@ SELECT still_trending_tomorrow AS label, count(*) AS rows,
     AS duplicate_keys
 FROM labels GROUP BY still_trending_tomorrow
 """
+
+TRAINING_PROFILE_SQL = "WITH f AS (" + PERSISTENCE_FEATURES_SQL + """),
+c AS (SELECT """ + ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in NUMERIC_FEATURES) + """ FROM f),
+r AS (SELECT 'nulls' AS section, name, rows FROM (UNPIVOT c ON COLUMNS(*) INTO NAME name VALUE rows)
+      UNION ALL SELECT 'category', category_name, count(*) FROM f GROUP BY category_name
+      UNION ALL SELECT 'reach', CAST(regions_trending_today AS VARCHAR), count(*) FROM f GROUP BY regions_trending_today)
+SELECT section, name, rows, rows * 100.0 / (SELECT count(*) FROM f) AS pct FROM r
+"""

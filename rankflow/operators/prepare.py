@@ -35,11 +35,12 @@ NORMALIZED_COLUMNS = [
 ]
 
 
-def normalize_observations(raw: DataFrame) -> DataFrame:
+def normalize_observations(raw: DataFrame, *further: Column) -> DataFrame:
     """Type raw board rows; no row is dropped and unparseable values become NULL.
 
     Adds, beyond the published columns, the raw capture text, the channel name and
-    view/video counters, and the landing time, which later operators need.
+    view/video counters, and the landing time, which later operators need, and any
+    ``further`` columns of the raw rows.
     """
     ts = parse_iso_timestamp("fetch_timestamp")
     return raw.select(
@@ -62,6 +63,7 @@ def normalize_observations(raw: DataFrame) -> DataFrame:
         integral_long("channel_view_count").alias("channel_view_count"),
         integral_long("channel_video_count").alias("channel_video_count"),
         "landed_at",
+        *further,
     )
 
 
@@ -231,7 +233,8 @@ WITH obs AS (
     CASE WHEN regexp_full_match(trim(channel_video_count), '-?[0-9]+(\.0+)?')
          THEN try_cast(regexp_extract(trim(channel_video_count), '^(-?[0-9]+)', 1) AS BIGINT) END
          AS channel_video_count,
-    snippet.title AS video_title, snippet.channelId AS channel_id, category_name, channel_name,
+    snippet.title AS video_title, snippet.channelId AS channel_id, snippet.tags AS tags,
+    snippet.publishedAt AS published_at, category_name, channel_name,
     coalesce(schema_version, 'legacy') AS schema_version, fetch_timestamp AS fetch_timestamp_text
   FROM board_entries
 ),

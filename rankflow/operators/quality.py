@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankflow.functions import bround_long, exact_quantiles, hours_between, parse_iso_timestamp, share
+from rankflow.functions.frames import top_k_per
 from rankflow.operators.prepare import HISTORY_SQL
 
 # Raw fields checked for missing values, in report order.
@@ -25,6 +26,8 @@ MISSING_FIELDS = [
 VERSIONED_FIELDS = ["category_name", "channel_name", "channel_subscriber_count", "channel_view_count",
                     "channel_video_count", "statistics", "snippet"]
 CHANNEL_FIELDS = ["channel_name", "channel_subscriber_count", "channel_view_count", "channel_video_count"]
+# Markets that the collector is meant to cover.
+EXPECTED_MARKETS = ("US", "IN", "GB", "CA")
 PROFILED_COLUMNS = ["trending_rank", "view_count", "like_count", "comment_count", "channel_subscriber_count"]
 
 
@@ -162,6 +165,38 @@ def collection_cadence(hist: DataFrame) -> DataFrame:
     return stats.join(med, "region_code", "left").select("region_code", "gaps", "mean_gap", "median_gap", "max_gap")
 
 
+def longest_gaps(hist: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` longest pauses between consecutive snapshots of a market, over all markets together."""
+    return top_k_per(snapshot_gaps(hist), [], [F.col("gap_hours").desc(), F.col("region_code"), F.col("gap_start")],
+                     k).select("position", "region_code", "gap_start", "gap_end", "gap_hours")
+
+
+def market_coverage(hist: DataFrame, expected: Sequence[str] = EXPECTED_MARKETS) -> DataFrame:
+    """Expected markets that have rows or lack them, and markets with rows that nobody expected."""
+    seen = hist.groupBy("region_code").agg(F.countDistinct("fetch_date").alias("days"),
+                                           F.count(F.lit(1)).alias("observations"))
+    wanted = hist.sparkSession.createDataFrame([(m, True) for m in sorted(set(expected))],
+                                               "region_code string, _expected boolean")
+    status = (F.when(F.col("observations").isNull(), "missing").when(F.col("_expected"), "present")
+              .otherwise("unexpected"))
+    return seen.join(wanted, "region_code", "full").select(
+        "region_code", status.alias("status"), F.coalesce("days", F.lit(0)).alias("days"),
+        F.coalesce("observations", F.lit(0)).alias("observations"))
+
+
+def collection_report(hist: DataFrame, expected: int = 100) -> DataFrame:
+    """Per market: snapshots by completeness, their mean and least size, and what outages cost."""
+    rows = F.col("rows")
+    sizes = snapshot_sizes(hist).groupBy("region_code").agg(
+        F.count(F.lit(1)).alias("snapshots"), F.count_if(rows >= expected).alias("complete"),
+        F.count_if(rows < expected).alias("below_expected"),
+        F.avg(share(rows, F.lit(expected), 100.0)).alias("mean_pct"), F.min(rows).alias("smallest"))
+    outages = gap_summary(collection_gaps(hist))
+    return sizes.join(outages, "region_code", "left").select(
+        *sizes.columns, F.coalesce("gaps", F.lit(0)).alias("gap_events"),
+        F.coalesce("missing_windows", F.lit(0)).alias("missing_windows"), "longest_gap_hours")
+
+
 def enrichment_coverage(raw: DataFrame) -> DataFrame:
     """Category and full-channel enrichment by market, by schema version and overall.
 
@@ -383,3 +418,30 @@ SELECT column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS stddev,
   quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
 FROM l GROUP BY column_name
 """
+
+LONGEST_GAPS_SQL = HISTORY_SQL + """
+, s AS (SELECT DISTINCT region_code, fetch_timestamp FROM hist),
+g AS (SELECT region_code, lag(fetch_timestamp) OVER (PARTITION BY region_code ORDER BY fetch_timestamp) AS gap_start,
+        fetch_timestamp AS gap_end FROM s)
+SELECT CAST(row_number() OVER (ORDER BY gap_end - gap_start DESC, region_code, gap_start) AS INT) AS position, region_code,
+  gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 3600000000.0 AS gap_hours
+FROM g WHERE gap_start IS NOT NULL ORDER BY position LIMIT 20
+"""
+
+MARKET_COVERAGE_SQL = HISTORY_SQL + """
+, e AS (SELECT unnest(['US', 'IN', 'GB', 'CA']) AS market),
+s AS (SELECT region_code, count(DISTINCT fetch_date) AS days, count(*) AS observations FROM hist GROUP BY region_code)
+SELECT coalesce(region_code, market) AS region_code,
+  CASE WHEN region_code IS NULL THEN 'missing' WHEN market IS NULL THEN 'unexpected' ELSE 'present' END AS status,
+  coalesce(days, 0) AS days, coalesce(observations, 0) AS observations
+FROM s FULL JOIN e ON market = region_code
+"""
+
+COLLECTION_REPORT_SQL = "WITH c AS (" + SNAPSHOT_COMPLETENESS_SQL + "), g AS (" + COLLECTION_GAPS_SQL + """)
+SELECT region_code, count(*) AS snapshots, count(*) FILTER (WHERE status = 'complete') AS complete,
+  count(*) FILTER (WHERE status = 'below_expected') AS below_expected, avg(pct) AS mean_pct, min(rows) AS smallest,
+  (SELECT count(*) FROM g WHERE g.region_code = c.region_code) AS gap_events,
+  (SELECT CAST(coalesce(sum(missing_windows), 0) AS BIGINT) FROM g WHERE g.region_code = c.region_code) AS missing_windows,
+  (SELECT max(gap_hours) FROM g WHERE g.region_code = c.region_code) AS longest_gap_hours
+FROM c GROUP BY region_code
+"""

@@ -97,7 +97,28 @@ def ingest_landed_snapshots(spark: SparkSession, base_dir: str, out_dir: str | N
         f"{root}/archive", f"{root}/audit", f"{root}/quarantine")
 
 
+
+def collect_in_runs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Collect the landed files run by run into ``out_dir`` (archive, audit, quarantine); one row per run."""
+    root = out_dir or work_dir(spark, "runs")
+    return ar.collect_in_runs(
+        spark, read_table(spark, base_dir, "landed_files"), read_table(spark, base_dir, "snapshot_files"),
+        f"{root}/archive", f"{root}/audit", f"{root}/quarantine")
+
+
+def collect_and_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One cycle: collect the landed files, then publish every series' latest state over old and new rows."""
+    root = out_dir or work_dir(spark, "refresh")
+    collected = ar.ingest_run(
+        spark, read_table(spark, base_dir, "landed_files"), read_table(spark, base_dir, "snapshot_files"),
+        f"{root}/archive", f"{root}/audit", f"{root}/quarantine")
+    ar.refreshed_state(board_entries(spark, base_dir), collected).write.mode("overwrite").parquet(f"{root}/latest_state")
+    return spark.read.parquet(f"{root}/latest_state")
+
+
 __all__ = [
+    "collect_and_refresh",
+    "collect_in_runs",
     "write_snapshot_envelopes",
     "read_snapshot_files",
     "validate_snapshots",

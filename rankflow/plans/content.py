@@ -9,11 +9,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rankflow.operators import audience as au
 from rankflow.operators import categories as cg
 from rankflow.operators import channels as ch
 from rankflow.operators import markets as mk
 from rankflow.operators.lifecycle import apply_lens
 from rankflow.plans.common import load_history
+from rankflow.sources.tables import board_entries, read_table
 
 
 def channel_trends(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,6 +38,31 @@ def channel_size_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
     return ch.channel_size_tiers(load_history(spark, base_dir))
 
 
+def channel_tier_movement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How channels move between size tiers, day by day."""
+    return ch.channel_tier_movement(read_table(spark, base_dir, "channel_snapshots"))
+
+
+def content_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The largest category and the fastest-growing one."""
+    return cg.content_leaders(cg.content_kpis(load_history(spark, base_dir)))
+
+
+def tag_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which tags trend in each market."""
+    return au.tag_trends(board_entries(spark, base_dir))
+
+
+def time_to_board(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How soon after publication videos reach the board."""
+    return au.time_to_board(board_entries(spark, base_dir))
+
+
+def market_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How videos spread from market to market."""
+    return au.market_spread(load_history(spark, base_dir))
+
+
 def size_tier_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     return ch.size_tier_performance(load_history(spark, base_dir))
 

@@ -17,6 +17,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankflow.functions import week_monday
 from rankflow.operators import model as md
 from rankflow.operators import prepare as pr
 from rankflow.plans.common import load_history
@@ -70,6 +71,45 @@ def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return md.dataset_profile(md.next_day_label(load_history(spark, base_dir)))
 
 
+def training_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NULLs per feature, and rows per category and per number of markets."""
+    return md.training_profile(md.persistence_features(load_history(spark, base_dir)))
+
+
+def weekly_backtest(spark: SparkSession, base_dir: str, trees: int = 300, depth: int = 15, min_leaf: int = 5,
+                    seed: int = 42, purge_days: int = 1) -> DataFrame:
+    """How the forest would have done in use: fitted anew before each week, then held against that week's days.
+
+    A week's model sees only rows dated before its Monday, less ``purge_days``, also for its fill
+    values.  The loop runs over weeks of the calendar; rows stay in Spark.  Where the training
+    rows hold one class only, that class is predicted.
+    """
+    target = work_dir(spark, "weekly-backtest")
+    hist = _shared_history(spark, base_dir)
+    md.training_set(md.persistence_features(hist), md.next_day_label(hist)).withColumn(
+        "week_start", week_monday("fetch_date")).write.parquet(f"{target}/dataset")
+    ds = spark.read.parquet(f"{target}/dataset")
+    sizes, scored = [], None
+    for row in ds.select("week_start").distinct().orderBy("week_start").collect():
+        week = row["week_start"]
+        train = ds.where(F.col("fetch_date") < F.date_sub(F.lit(week), purge_days))
+        n, classes = train.agg(F.count(F.lit(1)), F.countDistinct(md.LABEL)).first()
+        if n == 0:
+            continue
+        model = md.majority_baseline(train) if classes == 1 else md.fit_forest(train, trees, depth, min_leaf, seed)
+        scores = md.score(model, ds.where(F.col("week_start") == F.lit(week)), week.isoformat())
+        scores.write.mode("append").parquet(f"{target}/scores")
+        scored = spark.read.parquet(f"{target}/scores")
+        sizes.append((week, week.isoformat(), n))
+    weeks = spark.createDataFrame(sizes, "week_start date, model string, train_rows long")
+    if scored is None:
+        scored = md.score(md.majority_baseline(ds), ds.limit(0), "")
+    positives = scored.groupBy("model").agg(F.count_if(F.col("label") == 1).alias("positives"))
+    return weeks.join(md.evaluate_models(scored), "model").join(positives, "model").select(
+        "week_start", "train_rows", F.col("rows").alias("test_rows"), "positives", "accuracy", "precision", "recall",
+        "f1", "roc_auc")
+
+
 def train_persistence_model(spark: SparkSession, base_dir: str, trees: int = 300, depth: int = 15,
                             min_leaf: int = 5, seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Fit baseline, logistic and forest on the training days; evaluate on the test days; keep the best.
@@ -164,6 +204,8 @@ __all__ = [
     "next_day_label",
     "temporal_split",
     "dataset_profile",
+    "training_profile",
+    "weekly_backtest",
     "train_persistence_model",
     "evaluate_models",
     "classification_report",

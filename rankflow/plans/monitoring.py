@@ -7,6 +7,8 @@ audit itself records (latest run start or end) is used, never the wall clock.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +62,21 @@ def collection_cadence(spark: SparkSession, base_dir: str) -> DataFrame:
     return ql.collection_cadence(load_history(spark, base_dir))
 
 
+def longest_gaps(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """The worst collection outages over all markets."""
+    return ql.longest_gaps(load_history(spark, base_dir), k)
+
+
+def market_coverage(spark: SparkSession, base_dir: str, markets: Sequence[str] = ql.EXPECTED_MARKETS) -> DataFrame:
+    """Which of the expected ``markets`` are missing, and which others have rows."""
+    return ql.market_coverage(load_history(spark, base_dir), markets)
+
+
+def collection_report(spark: SparkSession, base_dir: str, expected: int = 100) -> DataFrame:
+    """Collection quality of each market in one row."""
+    return ql.collection_report(load_history(spark, base_dir), expected)
+
+
 def enrichment_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return ql.enrichment_coverage(board_entries(spark, base_dir))
 
@@ -125,6 +142,9 @@ __all__ = [
     "market_completeness",
     "collection_gaps",
     "collection_cadence",
+    "longest_gaps",
+    "market_coverage",
+    "collection_report",
     "enrichment_coverage",
     "schema_version_mix",
     "late_arrivals",

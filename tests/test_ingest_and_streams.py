@@ -169,7 +169,7 @@ def test_typed_archive_rerun_gives_the_same_table(spark, sf001, scratch_dir):
 
 
 def test_snapshot_and_audit_json_files(spark, scratch_dir):
-    root = os.path.join(scratch_dir, "raw", "region=US", "window=06")
+    root = os.path.join(scratch_dir, "raw", "trending", "year=2024", "month=01", "day=01", "region=US", "window=06")
     os.makedirs(root)
     # Made-up snapshot files: an envelope, a bare array and a junk page.
     with open(os.path.join(root, "a.json"), "w") as fh:
@@ -179,14 +179,19 @@ def test_snapshot_and_audit_json_files(spark, scratch_dir):
         json.dump([item("b", 1, "2024-01-01T06:20:00Z"), item("c", 2, "2024-01-01T06:20:00Z")], fh)
     with open(os.path.join(root, "c.json"), "w") as fh:
         fh.write("<html>503</html>")
-    rows = sn.read_snapshot_json(spark, os.path.join(scratch_dir, "raw")).collect()
+    rows = sn.read_snapshot_json(spark, scratch_dir).collect()
     assert sorted((r.id, r.position, r.schema_version) for r in rows) == [("a", 0, "1.0"), ("b", 0, "legacy"),
                                                                           ("c", 1, "legacy")]
-    audit_dir = os.path.join(scratch_dir, "audit")
+    assert {(r.market, r.window_start.hour) for r in rows} == {("US", 6)}
+    assert {r.path for r in rows} == {f"raw/trending/year=2024/month=01/day=01/region=US/window=06/{f}.json" for f in "ab"}
+    audit_dir = os.path.join(scratch_dir, "audit", "runs")
     os.makedirs(audit_dir)
     with open(os.path.join(audit_dir, "run.json"), "w") as fh:
         json.dump({"run_id": "r1", "started_at": "2024-01-01T06:00:00+00:00", "ended_at": "2024-01-01T06:05:00Z",
                    "status": "SUCCESS", "records_fetched": 3, "records_written": 3, "retry_count": None,
                    "error_type": None, "error_message": None}, fh)
-    audit = sn.read_audit_json(spark, audit_dir).first()
+    with open(os.path.join(audit_dir, "cut.json"), "w") as fh:
+        fh.write('{"run_id": "r2", "status": ')
+    (audit,) = sn.read_audit_json(spark, scratch_dir).collect()
+    assert audit.path == "audit/runs/run.json"
     assert audit.ended_at.minute == 5 and audit.records_written == 3
