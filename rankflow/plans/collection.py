@@ -7,6 +7,8 @@ shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,12 @@ HISTORY_COLUMNS = ["id", "region_code", "fetch_timestamp", "trending_rank", "vie
                    "engagement_rate", "view_acceleration", "trending_observations", "first_seen"]
 
 
-def read_snapshot_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed snapshot files (enveloped or bare arrays) to one row per item."""
+def read_snapshot_files(spark: SparkSession, base_dir: str, empty_path: str | None = None) -> DataFrame:
+    """Landed snapshot files (enveloped or bare arrays) to one row per item.
+
+    Files that yield no item are listed in a table at ``empty_path``.
+    """
+    files_without_items(spark, base_dir).write.mode("append").parquet(empty_path or work_dir(spark, "files-without-items"))
     return sn.read_snapshot_files(read_table(spark, base_dir, "landed_files"))
 
 
@@ -45,8 +51,10 @@ def first_capture_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
     return ar.first_capture_per_window(board_entries(spark, base_dir))
 
 
-def normalize_observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed board rows, nothing dropped (the count of unparseable times is ``pr.unparseable_timestamps``)."""
+def normalize_observations(spark: SparkSession, base_dir: str, count_path: str | None = None) -> DataFrame:
+    """Typed board rows, nothing dropped; the count of unparseable times is appended to a table at ``count_path``."""
+    unparseable_timestamps(spark, base_dir).write.mode("append").parquet(
+        count_path or work_dir(spark, "unparseable-timestamps"))
     return pr.normalize_observations(board_entries(spark, base_dir)).select(*pr.NORMALIZED_COLUMNS)
 
 
@@ -59,17 +67,21 @@ def write_typed_archive(spark: SparkSession, base_dir: str, path: str | None = N
     return ar.write_typed_archive(board_entries(spark, base_dir), path or work_dir(spark, "typed-archive"))
 
 
-def build_observation_history(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+def build_observation_history(spark: SparkSession, base_dir: str, path: str | None = None,
+                              count_path: str | None = None, files_per_date: int = 16) -> DataFrame:
     """Build the momentum history and persist it partitioned by UTC date; return the table written.
 
-    The written table is read back, so later reports start from the persisted
-    history (its lineage is cut there) instead of recomputing the series pass.
+    ``path`` must not exist yet: a rebuilt history is a new table, so no date of an older
+    one stays in it.  The written table is read back, so later reports start from it instead
+    of recomputing the series pass.  The count of rows dropped for an unparseable time is
+    appended to a table at ``count_path``.
     """
     target = path or work_dir(spark, "history")
-    hist = pr.history(board_entries(spark, base_dir))
-    hist.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("fetch_date").parquet(target)
-    stored = spark.read.parquet(target)
-    return stored.select(*HISTORY_COLUMNS)
+    unparseable_timestamps(spark, base_dir).write.mode("append").parquet(
+        count_path or work_dir(spark, "unparseable-timestamps"))
+    part = F.pmod(F.xxhash64("id"), F.lit(files_per_date))  # bounds the files of a date and splits a large one
+    pr.history(board_entries(spark, base_dir)).repartition("fetch_date", part).write.partitionBy("fetch_date").parquet(target)
+    return spark.read.parquet(target).select(*HISTORY_COLUMNS)
 
 
 def write_snapshot_envelopes(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
@@ -112,8 +124,9 @@ def collect_and_refresh(spark: SparkSession, base_dir: str, out_dir: str | None
     collected = ar.ingest_run(
         spark, read_table(spark, base_dir, "landed_files"), read_table(spark, base_dir, "snapshot_files"),
         f"{root}/archive", f"{root}/audit", f"{root}/quarantine")
-    ar.refreshed_state(board_entries(spark, base_dir), collected).write.mode("overwrite").parquet(f"{root}/latest_state")
-    return spark.read.parquet(f"{root}/latest_state")
+    published = f"{root}/latest_state/{uuid.uuid4().hex}"  # each cycle publishes a table of its own
+    ar.refreshed_state(board_entries(spark, base_dir), collected).write.parquet(published)
+    return spark.read.parquet(published)
 
 
 __all__ = [

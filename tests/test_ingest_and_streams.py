@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from rankflow.plans import boards
+from rankflow.plans import boards, collection
 from rankflow.sources import archive as ar
 from rankflow.sources import snapshots as sn
 from rankflow.sources.tables import board_entries, read_table
@@ -195,3 +195,26 @@ def test_snapshot_and_audit_json_files(spark, scratch_dir):
     (audit,) = sn.read_audit_json(spark, scratch_dir).collect()
     assert audit.path == "audit/runs/run.json"
     assert audit.ended_at.minute == 5 and audit.records_written == 3
+
+
+def test_jobs_report_what_they_could_not_read(spark, odd, scratch_dir):
+    entries, landed = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("board_entries", "landed_files"))
+    counts, empty = os.path.join(scratch_dir, "counts"), os.path.join(scratch_dir, "empty")
+    typed = collection.normalize_observations(spark, odd, count_path=counts)
+    (row,) = spark.read.parquet(counts).collect()
+    assert typed.count() == entries.count()
+    assert row.unparseable_timestamps == typed.where("fetch_ts IS NULL").count()
+    read = {r.file_id for r in collection.read_snapshot_files(spark, odd, empty_path=empty).select("file_id").collect()}
+    listed = {r.file_id for r in spark.read.parquet(empty).collect()}
+    assert not read & listed and read | listed == {r.file_id for r in landed.select("file_id").collect()}
+
+
+def test_broken_collection_still_audits_its_runs(spark, odd, scratch_dir):
+    landed, files = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("landed_files", "snapshot_files"))
+    audit = os.path.join(scratch_dir, "audit")
+    blocked = os.path.join(scratch_dir, "blocked")
+    open(blocked, "w").close()  # a plain file where the quarantine folder should go
+    with pytest.raises(Exception):
+        ar.collect_in_runs(spark, landed, files, os.path.join(scratch_dir, "archive"), audit, f"{blocked}/quarantine")
+    runs = spark.read.parquet(audit).collect()
+    assert {r.status for r in runs} == {"FAILED"} and sum(r.files for r in runs) == landed.count()
