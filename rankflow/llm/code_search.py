@@ -33,8 +33,9 @@ def _segment(code: Column, number: int) -> Column:
 
 
 def _flips(radius: int) -> Column:
-    """All ways to change ``radius`` bits of a segment."""
-    return F.filter(F.sequence(F.lit(0), F.lit((1 << SEGMENT_BITS) - 1)), lambda x: F.bit_count(x) == radius)
+    """All ways to change ``radius`` bits of a segment, as one constant that Spark need not work out for each row."""
+    values = [str(x) for x in range(1 << SEGMENT_BITS) if x.bit_count() == radius]
+    return F.split(F.lit(",".join(values)), ",").cast("array<int>")
 
 
 def _by_segment(codes: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
         probes = _by_segment(waiting.select("query", F.col("query").alias("code"))).drop("code")
         probes = probes.select("query", "segment", F.explode(flips).alias("flip"), "value")
         probes = probes.select("query", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
-        seen = probes.join(index, ["segment", "value"]).select("query", "code", "first", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"))
+        # Spark sizes the probes by the queries before they are multiplied, and would broadcast them.
+        seen = probes.join(index.hint("merge"), ["segment", "value"]).select("query", "code", "first", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"))
         seen = seen if near is None else seen.unionByName(near.join(waiting, "query", "left_semi"))
         # The k nearest distinct codes always hold the k nearest ids.
         order = Window.partitionBy("query").orderBy("distance", "first")
