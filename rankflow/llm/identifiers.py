@@ -3,8 +3,9 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are known by their
 form.  They serve as seeds: the two words before them are lexical patterns, and
 patterns and the things that follow them form a graph.  In turns, a pattern is
-scored by the share of known identifiers among the distinct things it precedes, and
-whatever follows a trusted pattern becomes known itself.
+scored by the share of known identifiers among all distinct things it precedes,
+ordinary words included, and codes that follow a trusted pattern become known
+themselves.
 
 Everything here is a Spark SQL expression or DataFrame operation.
 """
@@ -26,8 +27,11 @@ FORMS = {
 }
 #: What a text must have for a form to be looked for.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
-#: A word of 5 to 64 characters with a digit in it, without marks around it.
-CODE = r"(?<!\S)(?=\S*[0-9])[A-Za-z0-9]\S{3,62}[A-Za-z0-9](?=[.,;:!?]?(?:\s|$))"
+#: A whole word with a digit in it.
+NUMBERED = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+#: Those that can be identifiers: 5 to 64 characters, without marks around them.
+CODE = r"^[A-Za-z0-9]\S{3,62}[A-Za-z0-9][.,;:!?]?$"
+MARKS = r"[^\p{L}\p{N}\s]"
 CONTEXT = 60  # characters before a match that are kept
 BLOCK = 512
 NO_SPANS = "array<struct<start:bigint,kind:int,end:bigint,said:string,before:string>>"
@@ -102,37 +106,76 @@ def _holds(kind: Column, said: Column) -> Column:
 
 
 def _mentions(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``row, key, id, known, codes``: the identifiers known by form, and other words with digits, of each document."""
+    """``row, key, id, known, codes``: the identifiers known by form, and other words with digits, of each document.
+
+    A word that a known identifier begins in, or that begins in one, is not another thing.
+    """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn("key", row_key("id", "text"))
     for kind, form in FORMS.items():
         rows = _with_matches(rows, kind, form, HINTS[kind], KINDS.index(kind))
-    rows = _with_matches(rows, "codes", CODE, "[0-9]", KINDS.index("other"))
+    rows = _with_matches(rows, "codes", NUMBERED, "[0-9]", KINDS.index("other"))
     known = F.array_sort(F.filter(F.concat(*FORMS), lambda s: _holds(s["kind"], s["said"])))
-    rows = rows.select("id", "key", known.alias("known"), "codes")
+    rows = rows.select("id", "key", known.alias("known"), "codes").withColumn("all", F.array_sort(F.concat("known", "codes")))
+
+    def apart(s: Column, i: Column) -> Column:
+        last, after = F.get("all", i - 1), F.get("all", i + 1)
+        return (s["kind"] == KINDS.index("other")) & ~F.coalesce(last["end"] > s["start"], F.lit(False)) & ~F.coalesce(after["start"] < s["end"], F.lit(False))
+
+    rows = rows.select("id", "key", "known", F.when(F.size("known") > 0, F.filter("all", apart)).otherwise(F.col("codes")).alias("codes"))
     return stored(rows.withColumn("row", F.monotonically_increasing_id()), "mentions")
 
 
-def _trusted_patterns(mentions: DataFrame, rounds: int, least_known: int, least_share: float) -> DataFrame:
-    """The ``pattern`` of every context that precedes identifiers almost only."""
+def _ordinary_followers(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``pattern, ordinary``: how many different words without a digit, other than e-mail addresses, follow each pattern."""
+    words = F.split(F.lower("text"), r"\s+")
+    threes = F.arrays_zip(words.alias("a"), F.slice(words, 2, F.size(words)).alias("b"), F.slice(words, 3, F.size(words)).alias("word"))
+    rows = texts.where(F.size(words) > 2).select(F.inline(threes).alias("a", "b", "word"))
+    rows = rows.where("word <> ''").select(F.concat_ws(" ", "a", "b").alias("pattern"), "word").join(patterns, "pattern", "left_semi")
+    rows = rows.where(~F.col("word").rlike("[0-9]") & ~F.col("word").rlike(FORMS["email"]))
+    return rows.select("pattern", _bare(F.col("word")).alias("word")).distinct().groupBy("pattern").agg(F.count("*").alias("ordinary"))
 
-    def things(column: str, known: bool) -> DataFrame:
-        spans = mentions.select(F.explode(column).alias("s")).select(_pattern(F.col("s.before")).alias("pattern"), F.lower("s.said").alias("thing"))
-        return spans.where("pattern <> ''").distinct().withColumn("known", F.lit(float(known)))
 
-    links = stored(things("known", True).union(things("codes", False)).groupBy("pattern", "thing").agg(F.max("known").alias("known")), "contexts")
-    seeds = links.groupBy("thing").agg(F.max("known").alias("score"))
+def _trusted(links: DataFrame, seeds: DataFrame, rounds: int, least_known: int, least_share: float) -> DataFrame:
+    """``pattern, things`` of every pattern that precedes known things almost only, out of ``things`` different ones."""
     scores = seeds
     for _ in range(rounds):
-        patterns = links.join(scores, "thing").groupBy("pattern").agg(F.sum("score").alias("sure"), F.count("*").alias("things"))
+        patterns = links.join(scores, "thing").groupBy("pattern", "things").agg(F.sum("score").alias("sure"))
         patterns = patterns.where((F.col("sure") >= least_known) & (F.col("sure") >= least_share * F.col("things")))
-        reached = links.join(patterns, "pattern").groupBy("thing").agg(F.max(F.col("sure") / F.col("things")).alias("score"))
+        reached = links.join(patterns.drop("things"), "pattern").groupBy("thing").agg(F.max(F.col("sure") / F.col("things")).alias("score"))
         scores = seeds.union(reached).groupBy("thing").agg(F.max("score").alias("score"))
-    return patterns.select("pattern")
+    return patterns.select("pattern", "things")
+
+
+def _trusted_patterns(texts: DataFrame, mentions: DataFrame, rounds: int, least_known: int, least_share: float) -> DataFrame:
+    """The ``pattern`` of every context that precedes identifiers almost only.
+
+    Ordinary words can only lower a score, so they are counted just for the patterns
+    that would be trusted without them.
+    """
+
+    def things(column: str, known: bool) -> DataFrame:
+        spans = mentions.select(F.explode(column).alias("s")).select(_pattern(F.col("s.before")).alias("pattern"), _bare(F.lower("s.said")).alias("thing"))
+        return spans.where("pattern <> ''").distinct().withColumn("known", F.lit(float(known)))
+
+    links = stored(things("known", True).union(things("codes", False)).groupBy("pattern", "thing").agg(F.max("known").alias("known")), "contexts")
+    seeds = links.where("known > 0").select("thing", F.col("known").alias("score")).distinct()
+    frequent = links.groupBy("pattern").agg(F.count("*").alias("things")).where(F.col("things") >= least_known)
+    links = stored(links.drop("known").join(frequent, "pattern"), "frequent-contexts")
+    likely = stored(_trusted(links, seeds, rounds, least_known, least_share), "likely-contexts")
+    ordinary = _ordinary_followers(texts, likely.select("pattern"))
+    counted = likely.join(ordinary, "pattern", "left").select("pattern", (F.col("things") + F.coalesce("ordinary", F.lit(0))).alias("things"))
+    links = stored(links.drop("things").join(counted, "pattern"), "counted-contexts")
+    return _trusted(links, seeds, rounds, least_known, least_share).select("pattern")
+
+
+def _bare(word: Column) -> Column:
+    """A word without the marks around it."""
+    return F.regexp_replace(word, rf"^{MARKS}++|(?<!{MARKS}){MARKS}++$", "")
 
 
 def _pattern(before: Column) -> Column:
-    """The last two words before a match, in lower case; none if there are fewer."""
-    return F.lower(F.regexp_replace(F.regexp_extract(before, r"(?<!\S)(\S+\s+\S+)\s*$", 1), r"\s+", " "))
+    """The last two words before a match and the marks that open it, in lower case; none if there are fewer."""
+    return F.lower(F.regexp_replace(F.regexp_extract(before, rf"(?<!\S)(\S+\s+\S+)(?:\s+{MARKS}*)?$", 1), r"\s+", " "))
 
 
 def identifiers(
@@ -145,11 +188,14 @@ def identifiers(
     ends are exclusive.  Known ones are the leftmost non-overlapping matches of each
     form that pass its check.  Others (kind ``other``) follow a pattern that precedes at
     least ``least_known`` different known identifiers, which make up ``least_share`` of all
-    it precedes, and do not overlap a known one.  Empty and null texts have no spans.
+    different things it precedes, ordinary words included, and do not overlap a known one.
+    Empty and null texts have no spans.
     """
     mentions = _mentions(docs, id_column, text_column)
-    trusted = _trusted_patterns(mentions, rounds, least_known, least_share)
-    codes = mentions.select("row", F.explode("codes").alias("s")).withColumn("pattern", _pattern(F.col("s.before")))
+    trusted = _trusted_patterns(docs.select(F.col(text_column).alias("text")), mentions, rounds, least_known, least_share)
+    codes = mentions.select("row", F.explode("codes").alias("s")).where(F.col("s.said").rlike(CODE)).withColumn("pattern", _pattern(F.col("s.before")))
+    marks = F.length("s.said") - F.length(F.regexp_replace("s.said", f"{MARKS}+$", ""))
+    codes = codes.withColumn("s", F.col("s").withField("end", F.col("s.end") - marks))
     found = codes.join(trusted, "pattern").groupBy("row").agg(F.collect_list("s").alias("found"))
     apart = F.filter("found", lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (k["end"] > s["start"])))
     spans = F.when(F.col("found").isNull(), F.col("known")).otherwise(F.array_sort(F.concat("known", apart)))

@@ -52,6 +52,20 @@ def test_contexts_discover_unseen_identifiers(spark):
     assert all(set(r["known"]) <= set(r["spans"]) for r in found.values())
 
 
+def test_common_word_pairs_are_not_trusted(spark):
+    texts = [f"we sent it to person{i}@mail.example" for i in range(8)] + [f"we sent it to {w} again" for w in ("them", "her", "Rome")]
+    texts += ["we sent it to 4111111111111112 again"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["text"] for r in identifiers.masked(docs).collect()} == {"we sent it to <email>", *texts[8:]}
+
+
+def test_identifiers_of_several_words_or_with_a_port_count_once(spark):
+    said = ["4111 1111 1111 1111", "5500 0000 0000 0004", "+1 (555) 123-4567", "10.0.0.1:8080", "(10.0.0.2)", "a@b.example"]
+    texts = [f"this is my contact: {s} thanks" for s in said] + ["this is my contact: AB-99-XY, thanks"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert "this is my contact: <other>, thanks" in {r["text"] for r in identifiers.masked(docs).collect()}
+
+
 def test_masking_keeps_rows_and_other_text(spark):
     rows = [(1, "é a@b.c and 10.0.0.1.", "en"), (1, "é a@b.c and 10.0.0.1.", "en"), (2, None, None), (3, "plain", "fr"), (4, "7 dwarfs", "de"), (5, "+4111 1111 1111 1111", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
