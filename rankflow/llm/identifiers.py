@@ -29,8 +29,7 @@ FORMS = {
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 #: A whole word with a digit in it.
 NUMBERED = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
-#: Those that can be identifiers: 5 to 64 characters, without marks around them.
-CODE = r"^[A-Za-z0-9]\S{3,62}[A-Za-z0-9][.,;:!?]?$"
+LEAST_CODE = 5  # characters; shorter ones are mostly plain numbers
 MARKS = r"[^\p{L}\p{N}\s]"
 CONTEXT = 60  # characters before a match that are kept
 BLOCK = 512
@@ -189,13 +188,16 @@ def identifiers(
     form that pass its check.  Others (kind ``other``) follow a pattern that precedes at
     least ``least_known`` different known identifiers, which make up ``least_share`` of all
     different things it precedes, ordinary words included, and do not overlap a known one.
-    Empty and null texts have no spans.
+    They are whole words with a digit, without the marks around them.  Words without a
+    digit are never taken, as some ordinary ones follow trusted patterns too.  Empty and
+    null texts have no spans.
     """
     mentions = _mentions(docs, id_column, text_column)
     trusted = _trusted_patterns(docs.select(F.col(text_column).alias("text")), mentions, rounds, least_known, least_share)
-    codes = mentions.select("row", F.explode("codes").alias("s")).where(F.col("s.said").rlike(CODE)).withColumn("pattern", _pattern(F.col("s.before")))
-    marks = F.length("s.said") - F.length(F.regexp_replace("s.said", f"{MARKS}+$", ""))
-    codes = codes.withColumn("s", F.col("s").withField("end", F.col("s.end") - marks))
+    codes = mentions.select("row", F.explode("codes").alias("s")).withColumn("pattern", _pattern(F.col("s.before")))
+    start = F.col("s.start") + F.length(F.regexp_extract("s.said", f"^{MARKS}*", 0))
+    codes = codes.withColumn("s", F.col("s").withField("start", start).withField("end", start + F.length(_bare(F.col("s.said")))))
+    codes = codes.where(F.col("s.end") - F.col("s.start") >= LEAST_CODE)
     found = codes.join(trusted, "pattern").groupBy("row").agg(F.collect_list("s").alias("found"))
     apart = F.filter("found", lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (k["end"] > s["start"])))
     spans = F.when(F.col("found").isNull(), F.col("known")).otherwise(F.array_sort(F.concat("known", apart)))

@@ -66,6 +66,13 @@ def test_identifiers_of_several_words_or_with_a_port_count_once(spark):
     assert "this is my contact: <other>, thanks" in {r["text"] for r in identifiers.masked(docs).collect()}
 
 
+def test_quoted_and_long_codes_are_discovered(spark):
+    key = "0123456789abcdef" * 8  # made up for the test
+    texts = [f"this is my contact: person{i}@mail.example" for i in range(12)] + [f'this is my contact: "{key}", thanks', "this is my contact: (AB-99-XY)"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["text"] for r in identifiers.masked(docs).collect()} == {"this is my contact: <email>", 'this is my contact: "<other>", thanks', "this is my contact: (<other>)"}
+
+
 def test_masking_keeps_rows_and_other_text(spark):
     rows = [(1, "é a@b.c and 10.0.0.1.", "en"), (1, "é a@b.c and 10.0.0.1.", "en"), (2, None, None), (3, "plain", "fr"), (4, "7 dwarfs", "de"), (5, "+4111 1111 1111 1111", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
