@@ -114,7 +114,12 @@ def graded(docs: DataFrame, model: OrdinalModel, wanted: int = 1, id_column: str
 
 
 def good_enough(docs: DataFrame, model: OrdinalModel, wanted: int = 1, least: float = 0.5, text_column: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns, that reach grade ``wanted`` with probability ``least`` or more."""
+    """The rows of ``docs``, all columns, that reach grade ``wanted`` with probability ``least`` or more.
+
+    All rows stay if the model knows fewer than two grades, as it cannot tell texts apart then.
+    """
+    if len(model.grades) < 2:
+        return docs
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_column):

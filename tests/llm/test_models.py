@@ -83,6 +83,13 @@ def test_held_out_documents(spark, data_root):
     assert sum((r["tail_probability"] >= 0.5) == (r["quality"] == 1) for r in good) > 0.97 * len(good)
 
 
+@pytest.mark.parametrize("ratings", [[], [(1, 0), (2, 0)]])
+def test_all_texts_stay_if_ratings_tell_no_grades_apart(spark, ratings):
+    docs = spark.createDataFrame([(1, "a text"), (2, "another"), (3, None)], "doc_id long, text string")
+    model = quality.train(docs, spark.createDataFrame(ratings, "doc_id long, quality int"))
+    assert quality.good_enough(docs, model, wanted=1).count() == 3
+
+
 @pytest.mark.parametrize("ratings", [[], [(1, 1)], [(None, 1), (1, None), (5, 0)]])
 def test_few_or_no_ratings_and_odd_texts(spark, ratings):
     docs = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (2, "x", "c"), (None, "word " * 30_000, None)], "doc_id long, text string, score string")
