@@ -4,12 +4,15 @@ Each run of characters starts as single symbols.  An agenda holds every adjacent
 pair whose joined text is a piece, ordered by the piece's score and then from left
 to right; the top pair is merged and its new neighbours are added until the agenda
 is empty.  Symbols that are no piece become byte pieces.
+
+The sentencepiece library works out every text again; a difference ends the job.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -92,13 +95,20 @@ class PieceDecoder:
 
 
 def encoded(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id, ids``: the piece ids of every whole text; empty and null texts have none."""
-    vocabulary = Vocabulary.read(model_file)
+    """``id, ids``: the piece ids of every whole text; empty and null texts have none.
+
+    Fails if the sentencepiece library has other ids for a text.
+    """
+    vocabulary, model = Vocabulary.read(model_file), Path(model_file).read_bytes()
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = MergeEncoder(vocabulary)
+        encoder, library = MergeEncoder(vocabulary), SentencePieceProcessor(model_proto=model)
         for batch in slices(batches, "text"):
-            found = [encoder.encode(text or "") for text in batch.column("text").to_pylist()]
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            found = [encoder.encode(text) for text in texts]
+            for row, (text, ids) in enumerate(zip(texts, found, strict=True)):
+                if np.array(library.encode(text), np.int32).tobytes() != ids:
+                    raise ValueError(f"sentencepiece has other ids for document {batch.column('id')[row]}")
             offsets = np.cumsum([0, *map(len, found)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("id"), ids], ["id", "ids"])
@@ -108,15 +118,21 @@ def encoded(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_co
 
 
 def decoded(rows: DataFrame, model_file: str) -> DataFrame:
-    """``rows`` (``id, ids``) with the ``text`` that each list of ids stands for."""
-    vocabulary = Vocabulary.read(model_file)
+    """``rows`` (``id, ids``) with the ``text`` that each list of ids stands for.
+
+    Fails if the sentencepiece library decodes another text.
+    """
+    vocabulary, model = Vocabulary.read(model_file), Path(model_file).read_bytes()
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = PieceDecoder(vocabulary)
+        decoder, library = PieceDecoder(vocabulary), SentencePieceProcessor(model_proto=model)
         for batch in batches:
             ids = batch.column("ids")
             flat, ends = ids.flatten().to_numpy(), np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy())
             texts = [decoder.decode(flat[a:b]).decode("utf-8", "replace") for a, b in zip(np.r_[0, ends], ends, strict=False)]
+            for row, (a, b) in enumerate(zip(np.r_[0, ends], ends, strict=False)):
+                if a < b and library.decode(flat[a:b].tolist()) != texts[row]:
+                    raise ValueError(f"sentencepiece decodes another text for document {batch.column('id')[row]}")
             yield pa.RecordBatch.from_arrays([batch.column("id"), ids, pa.array(texts, pa.string())], ["id", "ids", "text"])
 
     return rows.select("id", "ids").mapInArrow(of_batches, "id long, ids array<int>, text string")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -40,6 +41,17 @@ def test_encoding_and_decoding_equal_the_library(spark, model):
     assert merge_encoding.encoded(docs.limit(0), model).count() == 0
 
 
+def test_other_ids_or_texts_than_those_of_the_library_end_the_job(spark, model, monkeypatch):
+    docs = spark.createDataFrame([(1, "some ordinary words")], "doc_id long, text string")
+    ids = merge_encoding.encoded(docs, model)
+    right = Vocabulary.read(model)
+    monkeypatch.setattr(Vocabulary, "read", lambda _: replace(right, scores=[-s for s in right.scores], pieces=[p.upper() for p in right.pieces]))
+    with pytest.raises(Exception, match="sentencepiece decodes another text for document 1"):
+        merge_encoding.decoded(ids, model).collect()
+    with pytest.raises(Exception, match="sentencepiece has other ids for document 1"):
+        merge_encoding.encoded(docs, model).collect()
+
+
 def test_encoding_of_corpus_texts_equals_the_library(spark, model, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     assert merge_encoding.disagreements(docs, model).collect() == []
