@@ -23,7 +23,7 @@ def record_hashes(records: DataFrame, file_column: str = "file", offset_column:
 
     Records without file or offset have no place and are left out.  A null content has
     size -1 and differs from an empty one.  Of records repeated at one place, the number,
-    the largest size and both ends of their digests count.
+    the largest size, both ends of their digests and a sum over all digests count.
     """
     content = F.col(content_column).cast("binary")
     hashed = records.select(
@@ -31,8 +31,9 @@ def record_hashes(records: DataFrame, file_column: str = "file", offset_column:
         F.coalesce(F.octet_length(content), F.lit(-1)).alias("size"), F.coalesce(F.sha2(content, 256), F.lit("")).alias("digest"),
     )
     low, high = F.min("digest"), F.max("digest")
+    total = F.sum(F.xxhash64("digest").cast("decimal(28,0)")).cast("string")  # the same in any order
     return hashed.where("file is not null and offset is not null").groupBy("file", "offset").agg(
-        F.count("*").alias("copies"), F.max("size").alias("size"), F.when(low == high, high).otherwise(F.concat_ws("-", low, high)).alias("digest")
+        F.count("*").alias("copies"), F.max("size").alias("size"), F.when(low == high, high).otherwise(F.concat_ws("-", low, high, total)).alias("digest")
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 from rankflow.llm import code_search, fixity
@@ -32,6 +33,17 @@ def test_fewer_codes_than_wanted_and_odd_vectors(spark):
     assert code_search.nearest_codes(codes.limit(0), codes, 3).count() == 0
 
 
+def test_audit_sees_every_record_of_a_place(spark):
+    def side(*places):
+        rows = [("a", offset, content) for offset, contents in enumerate(places) for content in contents]
+        return fixity.record_hashes(spark.createDataFrame(rows, "file string, offset long, content string"))
+
+    contents = sorted("pqr", key=lambda c: hashlib.sha256(c.encode()).hexdigest())
+    low, middle, high = contents
+    ours, theirs = side([low, low, high], [low, middle, high, high], [low, high, middle]), side([low, high, high], [low, middle, middle, high], [middle, low, high])
+    assert sorted((r["offset"], r["state"]) for r in fixity.audit(ours, theirs).collect()) == [(0, "changed"), (1, "changed")]
+
+
 def test_audit_finds_every_damaged_record(spark):
     rng = random.Random(1)
     ours, theirs, want = [], [], set()
