@@ -18,11 +18,13 @@ SEGMENTS, SEGMENT_BITS = 4, 16
 
 
 def sign_codes(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """``id, code``: bit i is set if component i of the vector is positive; at most 64 components count.
+    """``id, code``: bit i is set if component i of the vector is positive.
 
-    Rows without id or vector are left out: they can neither ask nor be found.
+    Rows without id or vector are left out: they can neither ask nor be found.  A vector of
+    more than 64 components does not fit a code and ends the job.
     """
-    bits = F.transform(F.slice(vector_column, 1, 64), lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
+    fitting = F.when(F.size(vector_column) <= 64, F.col(vector_column)).otherwise(F.raise_error(F.lit("A vector has more than 64 components")))
+    bits = F.transform(fitting, lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
     code = F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
     rows = vectors.where(F.col(id_column).isNotNull() & F.col(vector_column).isNotNull())
     return rows.select(F.col(id_column).cast("long").alias("id"), code.alias("code"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pytest
+
 from rankflow.llm import code_search, fixity
 
 
@@ -33,6 +35,13 @@ def test_fewer_codes_than_wanted_and_odd_vectors(spark):
     assert code_search.nearest_codes(codes.limit(0), codes, 3).count() == 0
 
 
+def test_wide_vectors_are_refused(spark):
+    vectors = spark.createDataFrame([(1, [1.0] * 64), (2, [1.0] * 65), (3, None)], "id long, v array<float>")
+    assert code_search.sign_codes(vectors.where("id <> 2"), "id", "v").collect() == [(1, -1)]
+    with pytest.raises(Exception, match="more than 64 components"):
+        code_search.sign_codes(vectors, "id", "v").collect()
+
+
 def test_audit_sees_every_record_of_a_place(spark):
     def side(*places):
         rows = [("a", offset, content) for offset, contents in enumerate(places) for content in contents]
