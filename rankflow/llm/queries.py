@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankflow.llm import code_search, decontamination, identifiers, merge_encoding, quality, repeats, simhash, toxicity
+from rankflow.llm import code_search, decontamination, identifiers, merge_encoding, quality, repeats, simhash, toxicity, whitening
 from rankflow.llm import token_counts as unigram
 from rankflow.llm.corpus import documents
 from rankflow.llm.vocabulary import default_model
@@ -82,3 +82,12 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     return repeats.without_repeats(documents(spark, base_dir)).select(
         F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def embedding_whitening(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 32 leading whitened components of every usable embedding, one per row."""
+    rows = read_table(spark, base_dir, "embeddings").where(whitening.usable(F.col("embedding")))
+    rows = whitening.whitened(rows.select("vec_id", whitening.in_steps(F.col("embedding")).alias("steps")), "steps")
+    return rows.select("vec_id", "whitening.*").select(
+        "vec_id", "n", F.col("deviation").cast("long").alias("deviation"), "identity_error", F.posexplode("components").alias("position", "c")
+    ).select("vec_id", (F.col("position") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")
