@@ -185,6 +185,7 @@ def whitened(rows: DataFrame, column: str, most_components: int = 32) -> DataFra
         ends = np.arange(len(white) + 1, dtype=np.int32) * white.shape[1]
         return pa.ListArray.from_arrays(ends, pa.array(white.ravel(), from_pandas=True))
 
+    whiten = whiten.asNondeterministic()  # so that Spark does not work it out again where components are exploded
     exact, total = "decimal(38,0)", F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<bigint>")
     apart = F.zip_with(column, total, lambda x, s: x.cast(exact) * model.count - s)
     deviation = F.aggregate(apart, F.lit(0).cast(exact), lambda sum_, d: (sum_ + d * d).cast(exact))
