@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankflow.llm import code_search, decontamination, identifiers, merge_encoding, quality, repeats, simhash, toxicity, whitening
+from rankflow.llm import code_search, decontamination, identifiers, licenses, merge_encoding, quality, repeats, simhash, toxicity, whitening
 from rankflow.llm import token_counts as unigram
 from rankflow.llm.corpus import documents
 from rankflow.llm.vocabulary import default_model
@@ -91,3 +91,21 @@ def embedding_whitening(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("vec_id", "whitening.*").select(
         "vec_id", "n", F.col("deviation").cast("long").alias("deviation"), "identity_error", F.posexplode("components").alias("position", "c")
     ).select("vec_id", (F.col("position") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")
+
+
+def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licences that every document names or quotes, and how much of their wording stands there at best."""
+    found = licenses.with_licenses(documents(spark, base_dir).select("doc_id", "text"))
+    names = F.filter("licenses", lambda p: p["label"].isin(*[t.label for t in licenses.NAMES]))
+    found = found.select("doc_id", "n_words", "licenses", names.alias("named"))
+
+    def labels(places: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+
+    # A bare name is weak evidence, a whole header or grant strong.
+    scores = F.transform("licenses", lambda p: p["matched"] / (p["matched"] + 2))
+    return found.select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"), F.array_min("named")["start"].alias("first_word"),
+        F.array_max("named")["start"].alias("last_word"), labels("named").alias("base_labels"), labels("licenses").alias("labels"),
+        F.coalesce(F.array_max(scores), F.lit(0.0)).alias("score"),
+    )
