@@ -123,6 +123,67 @@ def test_ingest_stream_equals_batch_after_restart(spark, scratch_dir):
     assert normalized(ingest.archived_items(spark, out).collect()) == normalized(batch.collect())
 
 
+SNAPSHOT_FILES = "snapshot_id long, source_path string, region_code string, fetched_at string, landed_at timestamp"
+
+
+def landed(spark, *bodies):
+    """Made-up landed files, numbered from 1, one a minute."""
+    rows = [(n, f"landing/{n}.json", body if isinstance(body, str) else json.dumps(body)) for n, body in enumerate(bodies, 1)]
+    return spark.createDataFrame(rows, "file_id long, path string, body string").select(
+        "file_id", "path", F.timestamp_seconds(F.col("file_id") * 60 + 1704067200).alias("landed_at"), "body")
+
+
+def test_one_unreadable_time_rejects_the_file(spark):
+    files = landed(spark, [item("a", 1, "2024-01-01T06:10:00Z"), item("b", 2, "soon")], [item("c", 1, "2024-01-01T06:20:00Z")])
+    verdicts = {r.file_id: r for r in sn.landed_snapshots(files).collect()}
+    assert verdicts[1].reasons == ["unreadable_timestamp"] and not verdicts[1].accepted
+    assert verdicts[2].accepted and verdicts[2].item_count == 1
+
+
+def test_held_windows_are_named_by_paths(spark, scratch_dir):
+    folder = "raw/trending/year=2024/month=01/day=01/region=US/window=06/trending_x.json"
+    held = spark.createDataFrame([(1, folder, "GB", "2024-01-01T18:00:00Z", None)], SNAPSHOT_FILES)
+    assert [(r.region_code, r.window_start.hour) for r in ar.archived_windows(held).collect()] == [("US", 6)]
+    files = landed(spark, *[[item("a", 1, f"2024-01-01T{hour}:10:00Z")] for hour in ("06", "18")])
+    paths = [os.path.join(scratch_dir, p) for p in ("archive", "audit", "quarantine")]
+    assert [r.file_id for r in ar.ingest_landed_snapshots(spark, files, held, *paths).collect()] == [2]
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    files.write.parquet(landing)
+    ingest.ingest_stream(spark, landing, held, out, os.path.join(scratch_dir, "ck")).awaitTermination()
+    assert [r.file_id for r in ingest.archived_items(spark, out).collect()] == [2]
+
+
+def test_audits_say_what_was_archived_before_a_run_broke_off(spark, scratch_dir):
+    files = landed(spark, [item("a", 1, "2024-01-01T06:10:00Z"), item("b", 2, "2024-01-01T06:10:00Z")], "<html>503</html>")
+    none = spark.createDataFrame([], SNAPSHOT_FILES)
+    blocked = os.path.join(scratch_dir, "blocked")
+    open(blocked, "w").close()  # a plain file where the quarantine folder should go
+    for name, job in (("runs", ar.collect_in_runs), ("ingest", ar.ingest_run)):
+        archive, audit = (os.path.join(scratch_dir, name, p) for p in ("archive", "audit"))
+        with pytest.raises(Exception):
+            job(spark, files, none, archive, audit, f"{blocked}/quarantine")
+        (run,) = spark.read.parquet(audit).collect()
+        assert (run.status, run.records_fetched, run.records_written) == ("FAILED", 2, 2)
+        assert spark.read.parquet(archive).count() == 2
+
+
+def test_ingest_stream_reads_holders_from_its_index(spark, scratch_dir):
+    files = landed(
+        spark, [item("a", 1, "2024-01-01T07:00:00Z")], [item("b", 1, "2024-01-02T07:00:00Z")],
+        [item("c", 1, "2024-01-01T06:30:00Z")],  # earlier than the first file, and late
+        [item("d", 1, "2024-01-02T08:00:00Z")], "junk")  # later than the second file
+    landing, out, ck = (os.path.join(scratch_dir, p) for p in ("landing", "out", "ck"))
+    none = spark.createDataFrame([], SNAPSHOT_FILES)
+    for part in ("file_id <= 2", "file_id > 2"):
+        files.where(part).coalesce(1).write.mode("append").parquet(landing)
+        ingest.ingest_stream(spark, landing, none, out, ck).awaitTermination()
+    assert sorted(r.file_id for r in ingest.archived_items(spark, out).collect()) == [2, 3]
+    index = {(r.file_id, r.batch_id) for r in spark.read.parquet(f"{out}/index").collect()}
+    assert index == {(1, 0), (2, 0), (3, 1)}
+    audit = spark.read.parquet(f"{out}/audit").orderBy("batch_id").collect()
+    assert [(a.records_fetched, a.records_written, a.error_type) for a in audit] == [(2, 2, None), (2, 1, "REJECTED_FILES")]
+
+
 def test_latest_state_stream_equals_batch(spark, odd, scratch_dir):
     entries = board_entries(spark, odd)
     landing = os.path.join(scratch_dir, "landing")
@@ -132,12 +193,52 @@ def test_latest_state_stream_equals_batch(spark, odd, scratch_dir):
     for part in (entries.where(F.col("landed_at") < cut), entries.where(F.col("landed_at") >= cut)):
         part.coalesce(1).write.mode("append").parquet(landing)
         stream = spark.readStream.schema(entries.schema).parquet(landing)
-        latest_state.latest_state_stream(spark, stream, state, ck, buckets=4).awaitTermination()
+        latest_state.latest_state_stream(spark, stream, state, ck).awaitTermination()
     got = latest_state.current_latest_state(spark, state)
     want = boards.latest_state(spark, odd).select(*got.columns)
     assert normalized(got.collect()) == normalized(want.collect())
 
 
+def board_row(snapshot, vid, rank, ts, views="10"):
+    """A made-up board row of the US market."""
+    return (snapshot, vid, "US", ts, str(rank), (views, None, None), ts)
+
+
+def run_latest(spark, schema, parts, scratch_dir):
+    """The stream's result after each part of the rows has landed, with a restart between parts."""
+    landing, out, ck = (os.path.join(scratch_dir, p) for p in ("landing", "out", "ck"))
+    for part in parts:
+        rows = spark.createDataFrame(part, "snapshot_id long, id string, region_code string, fetch_timestamp string, "
+                                           "trending_rank string, statistics struct<viewCount:string,likeCount:string,commentCount:string>, landed string")
+        for field in schema:
+            if field.name not in rows.columns:
+                rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
+        rows.select(schema.names).coalesce(1).write.mode("append").parquet(landing)
+        latest_state.latest_state_stream(spark, spark.readStream.schema(schema).parquet(landing), out, ck).awaitTermination()
+        got = latest_state.current_latest_state(spark, out)
+        yield got, pr.latest_state(pr.history(spark.read.schema(schema).parquet(landing))).select(*got.columns)
+
+
+def test_late_captures_take_the_place_of_kept_ones(spark, odd, scratch_dir):
+    schema = board_entries(spark, odd).schema
+    parts = [
+        [board_row(1, "a", 1, "2024-01-01T07:00:00Z"), board_row(2, "b", 3, "2024-01-01T13:00:00Z", "40"), board_row(2, "b", 3, "2024-01-01T13:00:00Z", "40")],
+        [board_row(3, "b", 5, "2024-01-01T06:30:00Z")],  # an earlier capture of the first window, without series a
+        [board_row(4, "a", 2, "2024-01-02T01:00:00Z", "x"), board_row(5, "b", 1, "2024-01-01T23:00:00Z", "90")],
+    ]
+    series = []
+    for got, want in run_latest(spark, schema, parts, scratch_dir):
+        rows = got.collect()
+        assert normalized(rows) == normalized(want.collect())
+        series.append(sorted(r.id for r in rows))
+    assert series == [["a", "b"], ["b"], ["a", "b"]]
+    out = os.path.join(scratch_dir, "out")
+    before = normalized(rows)
+    assert latest_state.fold_changes(spark, out) == 2 and latest_state.fold_changes(spark, out) == 2
+    assert normalized(latest_state.current_latest_state(spark, out).collect()) == before
+    assert latest_state.current_latest_state(spark, os.path.join(scratch_dir, "none")).collect() == []
+
+
 def test_validate_snapshots_on_odd_rows(spark, odd):
     verdicts = sn.validate_snapshots(read_table(spark, odd, "snapshot_files"), board_entries(spark, odd)).collect()
     assert any(not v.accepted for v in verdicts)
