@@ -79,9 +79,7 @@ def build_observation_history(spark: SparkSession, base_dir: str, path: str | No
     target = path or work_dir(spark, "history")
     unparseable_timestamps(spark, base_dir).write.mode("append").parquet(
         count_path or work_dir(spark, "unparseable-timestamps"))
-    part = F.pmod(F.xxhash64("id"), F.lit(files_per_date))  # bounds the files of a date and splits a large one
-    pr.history(board_entries(spark, base_dir)).repartition("fetch_date", part).write.partitionBy("fetch_date").parquet(target)
-    return spark.read.parquet(target).select(*HISTORY_COLUMNS)
+    return ar.write_history(pr.history(board_entries(spark, base_dir)), target, files_per_date).select(*HISTORY_COLUMNS)
 
 
 def write_snapshot_envelopes(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
@@ -109,7 +107,6 @@ def ingest_landed_snapshots(spark: SparkSession, base_dir: str, out_dir: str | N
         f"{root}/archive", f"{root}/audit", f"{root}/quarantine")
 
 
-
 def collect_in_runs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collect the landed files run by run into ``out_dir`` (archive, audit, quarantine); one row per run."""
     root = out_dir or work_dir(spark, "runs")
