@@ -298,6 +298,28 @@ def test_snapshot_and_audit_json_files(spark, scratch_dir):
     assert audit.ended_at.minute == 5 and audit.records_written == 3
 
 
+def test_items_of_all_versions_are_united_by_field_name(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "raw", "trending", "region=US")
+    os.makedirs(root)
+    # Made-up snapshot files: other fields in another order, names in another case, a JSON null and an item that is no object.
+    bodies = {
+        "a": {"metadata": {"schema_version": "2.0"}, "items": [{"trending_rank": 3, "ID": "x", "extra": 1, "id": "a", "etag": None}]},
+        "b": [{"id": "b", "snippet": {"title": "t", "more": 1}}, 7, None], "c": {"other": []}, "d": {"items": []},
+    }
+    for name, body in bodies.items():
+        with open(os.path.join(root, f"{name}.json"), "w") as fh:
+            json.dump(body, fh, indent=1)
+    table = os.path.join(scratch_dir, "table")
+    rows = {(r.schema_version, r.field): (r["items"], r.absent, r.null_values) for r in sn.conform_snapshots(spark, scratch_dir, table).collect()}
+    assert len(rows) == 32
+    assert rows["2.0", "id"] == (1, 0, 0) and rows["2.0", "etag"] == (1, 0, 1) and rows["2.0", "kind"] == (1, 1, 0)
+    assert rows["legacy", "id"] == (3, 2, 0) and rows["legacy", "schema_version"] == (3, 0, 0)
+    written = spark.read.parquet(table)
+    assert written.columns == list(sn.CONFORMED) and written.count() == 4
+    first = {r.id: r for r in written.collect()}
+    assert first["a"].trending_rank == "3" and first["b"].snippet.title == "t" and first["b"].snippet.tags is None
+
+
 def test_jobs_report_what_they_could_not_read(spark, odd, scratch_dir):
     entries, landed = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("board_entries", "landed_files"))
     counts, empty = os.path.join(scratch_dir, "counts"), os.path.join(scratch_dir, "empty")
