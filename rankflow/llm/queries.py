@@ -27,8 +27,7 @@ def benchmark_decontamination(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sentencepiece_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of every document's piece ids and of the text decoded from them."""
-    model = default_model()
-    rows = merge_encoding.decoded(merge_encoding.encoded(documents(spark, base_dir), model), model)
+    rows = merge_encoding.encoded_and_decoded(documents(spark, base_dir), default_model())
     return rows.select(
         F.col("id").alias("doc_id"),
         F.size("ids").cast("long").alias("n_tokens"),

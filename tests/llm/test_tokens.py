@@ -37,6 +37,7 @@ def test_encoding_and_decoding_equal_the_library(spark, model):
     assert merge_encoding.disagreements(docs, model).collect() == []
     got = merge_encoding.decoded(merge_encoding.encoded(docs, model), model).collect()
     assert len(got) == len(rows) + 1
+    assert sorted(merge_encoding.encoded_and_decoded(docs, model).collect(), key=repr) == sorted(got, key=repr)
     assert {r["id"]: r["text"] for r in got if r["id"] is not None} == {i: (t or "").replace("▁", " ") for i, t in rows}
     assert merge_encoding.encoded(docs.limit(0), model).count() == 0
 
@@ -87,3 +88,11 @@ def test_caches_that_start_afresh_change_nothing(model, monkeypatch):
     small = merge_encoding.MergeEncoder(vocabulary)
     assert [whole.encode(t) for t in texts] == [small.encode(t) for t in texts]
     assert np.frombuffer(whole.encode("the"), np.int32).dtype == np.int32
+
+
+def test_short_and_long_runs_are_merged_alike(model, monkeypatch):
+    encoder = merge_encoding.MergeEncoder(Vocabulary.read(model))
+    texts = [run for text in made_up_texts(200) for run in text.split()]
+    short = [encoder.merge(run) for run in texts]
+    monkeypatch.setattr(merge_encoding, "SHORT", 0)
+    assert short == [encoder.merge(run) for run in texts]
