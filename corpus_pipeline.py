@@ -39,8 +39,7 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """``doc_id, n_tokens, ids, text``: the piece ids of each document and the text that they decode to."""
-    model = default_model()
-    rows = merge_encoding.decoded(merge_encoding.encoded(docs, model), model)
+    rows = merge_encoding.encoded_and_decoded(docs, default_model())
     return rows.select(F.col("id").alias("doc_id"), F.size("ids").alias("n_tokens"), "ids", "text")
 
 
