@@ -44,6 +44,14 @@ def row_key(id_column: str, text_column: str) -> Column:
     return F.xxhash64(F.col(id_column), F.col(text_column))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one that no column of ``df`` has."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def utf8_texts(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; null counts as empty."""
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankflow.llm.corpus import row_key, stored
+from rankflow.llm.corpus import free_name, row_key, stored
 
 KINDS = ("email", "ip", "card", "phone", "other")
 #: A match can only begin where a run of its first characters begins or the last match ended.
@@ -31,11 +31,19 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "ph
 NUMBERED = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 LEAST_CODE = 5  # characters; shorter ones are mostly plain numbers
 MARKS = r"[^\p{L}\p{N}\s]"
-CONTEXT = 60  # characters before a match that are kept
+CONTEXT = 60  # characters before a match that mostly hold its context
 BLOCK = 512
+PARTS = (4096, 64)  # one text in so many is looked at first, to rule out frequent word pairs
 NO_SPANS = "array<struct<start:bigint,kind:int,end:bigint,said:string,before:string>>"
 
 
+def _context(gap: Column) -> Column:
+    """The end of the text before a match, with at least the whole words of its pattern."""
+    near = F.right(gap, F.lit(CONTEXT))
+    whole = (F.length(gap) <= CONTEXT) | near.rlike(r"\s\S+\s+\S+\s+\S+\s*$")
+    return F.when(whole, near).otherwise(F.regexp_extract(gap, rf"(?<!\S)\S++\s++\S++(?:\s++{MARKS}*+)?$", 0))
+
+
 def _totals_before(lengths: Column) -> Column:
     """For each element, the sum of those before it; in blocks, as growing an array copies it."""
     zero = F.lit(0).cast("long")
@@ -66,7 +74,7 @@ def _with_matches(rows: DataFrame, name: str, form: str, hint: str, kind: int) -
     """
     said, gaps, before = f"{name}_said", f"{name}_gaps", f"{name}_before"
     rows = rows.withColumn(said, F.when(F.col("text").rlike(hint), F.regexp_extract_all("text", F.lit(form), F.lit(0))))
-    pieces = F.transform(F.split("text", form, -1), lambda g: F.struct(F.length(g).alias("size"), F.right(g, F.lit(CONTEXT)).alias("end")))
+    pieces = F.transform(F.split("text", form, -1), lambda g: F.struct(F.length(g).alias("size"), _context(g).alias("end")))
     rows = rows.withColumn(gaps, F.when(F.size(said) > 0, pieces))
     lengths = F.transform(said, lambda m, i: (F.get(gaps, i)["size"] + F.length(m)).cast("long"))
     rows = rows.withColumn(before, F.when(F.size(said) > 0, _totals_before(lengths)))
@@ -148,8 +156,9 @@ def _trusted(links: DataFrame, seeds: DataFrame, rounds: int, least_known: int,
 def _trusted_patterns(texts: DataFrame, mentions: DataFrame, rounds: int, least_known: int, least_share: float) -> DataFrame:
     """The ``pattern`` of every context that precedes identifiers almost only.
 
-    Ordinary words can only lower a score, so they are counted just for the patterns
-    that would be trusted without them.
+    Ordinary words can only lower a score, so they are counted just for the patterns that would be
+    trusted without them.  Of these, frequent word pairs are followed by so many that a small part of the texts
+    is enough to rule them out for good; only what is left is looked for in all texts.
     """
 
     def things(column: str, known: bool) -> DataFrame:
@@ -161,6 +170,10 @@ def _trusted_patterns(texts: DataFrame, mentions: DataFrame, rounds: int, least_
     frequent = links.groupBy("pattern").agg(F.count("*").alias("things")).where(F.col("things") >= least_known)
     links = stored(links.drop("known").join(frequent, "pattern"), "frequent-contexts")
     likely = stored(_trusted(links, seeds, rounds, least_known, least_share), "likely-contexts")
+    for part in PARTS:
+        some = _ordinary_followers(texts.where(F.pmod(F.xxhash64("text"), F.lit(part)) == 0), likely.select("pattern"))
+        spoilt = some.join(likely, "pattern").where((F.col("things") + F.col("ordinary")) * least_share > F.col("things"))
+        likely = stored(likely.join(spoilt, "pattern", "left_anti"), "likely-contexts")
     ordinary = _ordinary_followers(texts, likely.select("pattern"))
     counted = likely.join(ordinary, "pattern", "left").select("pattern", (F.col("things") + F.coalesce("ordinary", F.lit(0))).alias("things"))
     links = stored(links.drop("things").join(counted, "pattern"), "counted-contexts")
@@ -188,7 +201,7 @@ def identifiers(
     form that pass its check.  Others (kind ``other``) follow a pattern that precedes at
     least ``least_known`` different known identifiers, which make up ``least_share`` of all
     different things it precedes, ordinary words included, and do not overlap a known one.
-    They are whole words with a digit, without the marks around them.  Words without a
+    They are whole words with a digit and at least ``LEAST_CODE`` characters, without the marks around them.  Words without a
     digit are never taken, as some ordinary ones follow trusted patterns too.  Empty and
     null texts have no spans.
     """
@@ -221,9 +234,9 @@ def masked(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 
     Overlapping spans are replaced together, under the name of the first.  All rows and columns stay.
     """
-    columns = docs.columns
+    columns, key, found = docs.columns, free_name(docs, "key"), free_name(docs, "spans")
     spans = identifiers(docs, id_column, text_column).where(F.size("spans") > 0).groupBy("key").agg(F.first("spans").alias("spans"))
-    spans = spans.select(F.col("key").alias("_key"), F.col("spans").alias("_spans"))
+    spans = spans.select(F.col("key").alias(key), F.col("spans").alias(found))
     text, names = F.col(text_column), F.array(*map(F.lit, KINDS))
 
     def put(state: Column, s: Column) -> Column:
@@ -232,8 +245,8 @@ def masked(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
         return F.struct(F.greatest(state["end"], s["end"]).alias("end"), F.when(s["start"] >= state["end"], said).otherwise(state["said"]).alias("said"))
 
     start = F.struct(F.lit(0).cast("long").alias("end"), F.lit("").alias("said"))
-    changed = F.aggregate(F.col("_spans"), start, put, lambda s: F.concat(s["said"], F.substr(text, (s["end"] + 1).cast("int"))))
+    changed = F.aggregate(F.col(found), start, put, lambda s: F.concat(s["said"], F.substr(text, (s["end"] + 1).cast("int"))))
     may_have = F.coalesce(text.rlike("[0-9]|@"), F.lit(False))  # others need no shuffle
-    joined = docs.where(may_have).withColumn("_key", row_key(id_column, text_column)).join(spans, "_key", "left")
-    hidden = joined.withColumn(text_column, F.when(F.col("_spans").isNotNull(), changed).otherwise(text)).select(columns)
+    joined = docs.where(may_have).withColumn(key, row_key(id_column, text_column)).join(spans, key, "left")
+    hidden = joined.withColumn(text_column, F.when(F.col(found).isNotNull(), changed).otherwise(text)).select(columns)
     return docs.where(~may_have).union(hidden)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.llm.components import connected_components
-from rankflow.llm.corpus import row_key, slices, stored, utf8_texts
+from rankflow.llm.corpus import free_name, row_key, slices, stored, utf8_texts
 
 SEED = 42
 LEAF = 32  # fingerprints in a leaf of the index
@@ -204,7 +204,8 @@ def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: s
     chosen = stored(keys.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "key", "rows")).alias("c")).select("c.key", "c.rows"), "chosen")
     gone = keys.select("key").join(chosen.where("rows = 1"), "key", "left_anti").distinct()
     repeated = chosen.where("rows > 1").select("key")
-    keyed = docs.withColumn("_key", row_key(id_column, text_column))
-    single = keyed.join(gone.withColumnRenamed("key", "_key"), "_key", "left_anti")
-    once = keyed.join(repeated.withColumnRenamed("key", "_key"), "_key", "left_semi").dropDuplicates(["_key"])
+    key = free_name(docs, "key")
+    keyed = docs.withColumn(key, row_key(id_column, text_column))
+    single = keyed.join(gone.withColumnRenamed("key", key), key, "left_anti")
+    once = keyed.join(repeated.withColumnRenamed("key", key), key, "left_semi").dropDuplicates([key])
     return single.union(once).select(docs.columns)

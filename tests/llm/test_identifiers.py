@@ -80,3 +80,23 @@ def test_masking_keeps_rows_and_other_text(spark):
     texts = {1: "é <email> and <ip>.", 5: "+<card>"}
     assert got == sorted(((i, texts.get(i, t), s) for i, t, s in rows), key=str)
     assert identifiers.masked(docs.limit(0)).count() == 0
+
+
+def test_contexts_are_whole_words_however_long(spark):
+    link = "https://" + "y" * 90
+    texts = [f"at {link} see person{i}@mail.example now" for i in range(6)] + [f"at {link} see QX-{7000 + i} now" for i in range(2)]
+    texts += [f"at {link[30:]} see {w} now" for w in ("5550001", "5550002")]  # ends like the link
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["id"]: [texts[r["id"]][s["start"] : s["end"]] for s in r["spans"]] for r in identifiers.identifiers(docs, least_share=0.7).collect()}
+    assert [found[i] for i in (6, 7, 8, 9)] == [["QX-7000"], ["QX-7001"], [], []]
+
+
+def test_words_after_frequent_pairs_rule_them_out_early(spark, monkeypatch):
+    monkeypatch.setattr(identifiers, "PARTS", (2, 1))
+    test_contexts_discover_unseen_identifiers(spark)
+    test_common_word_pairs_are_not_trusted(spark)
+
+
+def test_columns_named_as_those_used_inside_stay(spark):
+    docs = spark.createDataFrame([(1, "to a@b.example", "k", "s", "t"), (2, "plain 77", "k", "s", None)], "doc_id long, text string, key string, spans string, key_ string")
+    assert sorted(tuple(r) for r in identifiers.masked(docs).collect()) == [(1, "to <email>", "k", "s", "t"), (2, "plain 77", "k", "s", None)]

@@ -97,3 +97,8 @@ def test_components_of_a_long_chain(spark):
     extra = spark.createDataFrame([(100, 100), (90, 80), (80, 90), (None, 3)], "a long, b long")
     got = {r["node"]: r["root"] for r in connected_components(chain.union(extra)).collect()}
     assert got == {i: 0 for i in range(1, 61)} | {90: 80}
+
+
+def test_columns_named_as_those_used_inside_stay(spark):
+    docs = spark.createDataFrame([(1, "one two three four", "k"), (2, "one two three four", "k")], "doc_id long, text string, key string")
+    assert [tuple(r) for r in simhash.one_of_each_group(docs).collect()] == [(1, "one two three four", "k")]
