@@ -25,7 +25,7 @@ from sentencepiece import SentencePieceProcessor
 from rankflow.llm.corpus import slices
 from rankflow.llm.vocabulary import SPACE, Vocabulary, runs
 
-KEPT_RUNS = 150_000  # encoded runs that a task remembers before it forgets those not seen since as many others
+KEPT_RUNS = 250_000  # encoded runs that a task remembers before it forgets those not seen since as many others
 SHORT = 48  # characters; in shorter runs, looking through all pairs beats keeping them in a heap
 NO_PIECE = float("inf")
 
@@ -95,6 +95,18 @@ class MergeEncoder:
         return b"".join(map(known.__getitem__, parts))
 
 
+_ENCODERS: dict[int, MergeEncoder] = {}
+
+
+def _encoder(vocabulary: Vocabulary) -> MergeEncoder:
+    """The encoder of a vocabulary, with the runs that earlier tasks of this Python worker have merged."""
+    key = hash((tuple(vocabulary.pieces), tuple(vocabulary.scores)))
+    if key not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[key] = MergeEncoder(vocabulary)
+    return _ENCODERS[key]
+
+
 class PieceDecoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         said = [
@@ -123,7 +135,7 @@ class _Checked:
         self.vocabulary, self.model = Vocabulary.read(model_file), Path(model_file).read_bytes()
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, library = MergeEncoder(self.vocabulary), SentencePieceProcessor(model_proto=self.model)
+        encoder, library = _encoder(self.vocabulary), SentencePieceProcessor(model_proto=self.model)
         for batch in slices(batches, "text"):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             found = [encoder.encode(text) for text in texts]
