@@ -61,12 +61,13 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int | None, str | None]], words: int, share: float) -> None:
         self.words, self.share, self.items = words, share, []
         sketches: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for item_id, text in items:
-            own = shingles((text or "").lower().encode(), words)
+        lower_texts = _lower(pa.array([text for _, text in items], pa.string()))  # as the documents are lowered
+        for (item_id, _), text in zip(items, lower_texts, strict=True):
+            own = shingles(text, words)
             if not own:
                 continue
             length = len(next(iter(own)))
-            word_hashes = _word_hashes([b" ".join(WORD.findall((text or "").lower().encode()))])[0]
+            word_hashes = _word_hashes([b" ".join(WORD.findall(text))])[0]
             hashes = np.unique(_runs(word_hashes, length))
             largest = (1 << len(own).bit_length()) - 1  # of this partition by size
             may_miss = largest - math.ceil(share * largest - 1e-9)

@@ -60,3 +60,10 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     assert decontamination.contained_items(none, items).count() == 0
     assert decontamination.without_items(docs, items).count() == 1
+
+
+def test_items_in_any_capitals_are_found_in_themselves(spark):
+    texts = ["ΟΔΥΣΣΕΥΣ ΚΑΙ ΟΙ ΣΥΝΤΡΟΦΟΙ ΤΟΥ ΣΤΗΝ ΙΘΑΚΗ", "İSTANBUL VE İZMİR İÇİN BİR YAZI DAHA", "STRASSE ÜBER ÖLSPUR ẞ UND NOCH EIN WORT"]
+    bench = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"x {t} y") for i, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted((r["id"], r["item_id"], r["containment"]) for r in decontamination.contained_items(docs, bench).collect()) == [(0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0)]
