@@ -33,7 +33,7 @@ LEAST_CODE = 5  # characters; shorter ones are mostly plain numbers
 MARKS = r"[^\p{L}\p{N}\s]"
 CONTEXT = 60  # characters before a match that mostly hold its context
 BLOCK = 512
-PARTS = (4096, 64)  # one text in so many is looked at first, to rule out frequent word pairs
+PART = 64  # one text in so many is looked at first, to rule out frequent word pairs
 NO_SPANS = "array<struct<start:bigint,kind:int,end:bigint,said:string,before:string>>"
 
 
@@ -170,10 +170,9 @@ def _trusted_patterns(texts: DataFrame, mentions: DataFrame, rounds: int, least_
     frequent = links.groupBy("pattern").agg(F.count("*").alias("things")).where(F.col("things") >= least_known)
     links = stored(links.drop("known").join(frequent, "pattern"), "frequent-contexts")
     likely = stored(_trusted(links, seeds, rounds, least_known, least_share), "likely-contexts")
-    for part in PARTS:
-        some = _ordinary_followers(texts.where(F.pmod(F.xxhash64("text"), F.lit(part)) == 0), likely.select("pattern"))
-        spoilt = some.join(likely, "pattern").where((F.col("things") + F.col("ordinary")) * least_share > F.col("things"))
-        likely = stored(likely.join(spoilt, "pattern", "left_anti"), "likely-contexts")
+    some = _ordinary_followers(texts.where(F.pmod(F.xxhash64("text"), F.lit(PART)) == 0), likely.select("pattern"))
+    spoilt = some.join(likely, "pattern").where((F.col("things") + F.col("ordinary")) * least_share > F.col("things"))
+    likely = stored(likely.join(spoilt, "pattern", "left_anti"), "likely-contexts")
     ordinary = _ordinary_followers(texts, likely.select("pattern"))
     counted = likely.join(ordinary, "pattern", "left").select("pattern", (F.col("things") + F.coalesce("ordinary", F.lit(0))).alias("things"))
     links = stored(links.drop("things").join(counted, "pattern"), "counted-contexts")

@@ -92,7 +92,7 @@ def test_contexts_are_whole_words_however_long(spark):
 
 
 def test_words_after_frequent_pairs_rule_them_out_early(spark, monkeypatch):
-    monkeypatch.setattr(identifiers, "PARTS", (2, 1))
+    monkeypatch.setattr(identifiers, "PART", 2)
     test_contexts_discover_unseen_identifiers(spark)
     test_common_word_pairs_are_not_trusted(spark)
 
