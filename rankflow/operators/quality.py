@@ -114,9 +114,12 @@ def snapshot_status_summary(completeness: DataFrame) -> DataFrame:
     return completeness.groupBy("status").agg(F.count(F.lit(1)).alias("snapshots"))
 
 
-def smallest_snapshots(completeness: DataFrame, k: int = 15) -> DataFrame:
-    """The ``k`` smallest snapshots (ties by market and time)."""
-    return completeness.orderBy("rows", "region_code", "fetch_timestamp").limit(k)
+def smallest_snapshots(hist: DataFrame, k: int = 15, expected: int = 100) -> DataFrame:
+    """The ``k`` snapshots with the fewest rows over all markets, to find captures that were cut short."""
+    smallest = top_k_per(snapshot_sizes(hist), [], [F.col("rows"), F.col("region_code"), F.col("fetch_timestamp")], k)
+    return smallest.select(
+        "position", "region_code", "fetch_timestamp", "rows", (F.lit(expected) - F.col("rows")).alias("shortfall"),
+        share("rows", F.lit(expected), 100.0).alias("pct"))
 
 
 def market_completeness(hist: DataFrame, markets: Sequence[str] | None = None) -> DataFrame:
@@ -428,6 +431,13 @@ SELECT CAST(row_number() OVER (ORDER BY gap_end - gap_start DESC, region_code, g
 FROM g WHERE gap_start IS NOT NULL ORDER BY position LIMIT 20
 """
 
+SMALLEST_SNAPSHOTS_SQL = HISTORY_SQL + """
+, s AS (SELECT region_code, fetch_timestamp, count(*) AS rows FROM hist GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY rows, region_code, fetch_timestamp) AS INT) AS position, region_code, fetch_timestamp,
+  rows, 100 - rows AS shortfall, rows * 100.0 / 100 AS pct
+FROM s ORDER BY position LIMIT 15
+"""
+
 MARKET_COVERAGE_SQL = HISTORY_SQL + """
 , e AS (SELECT unnest(['US', 'IN', 'GB', 'CA']) AS market),
 s AS (SELECT region_code, count(DISTINCT fetch_date) AS days, count(*) AS observations FROM hist GROUP BY region_code)

@@ -67,6 +67,11 @@ def longest_gaps(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     return ql.longest_gaps(load_history(spark, base_dir), k)
 
 
+def smallest_snapshots(spark: SparkSession, base_dir: str, k: int = 15) -> DataFrame:
+    """The ``k`` snapshots with the fewest rows."""
+    return ql.smallest_snapshots(load_history(spark, base_dir), k)
+
+
 def market_coverage(spark: SparkSession, base_dir: str, markets: Sequence[str] = ql.EXPECTED_MARKETS) -> DataFrame:
     """Which of the expected ``markets`` are missing, and which others have rows."""
     return ql.market_coverage(load_history(spark, base_dir), markets)
@@ -143,6 +148,7 @@ __all__ = [
     "collection_gaps",
     "collection_cadence",
     "longest_gaps",
+    "smallest_snapshots",
     "market_coverage",
     "collection_report",
     "enrichment_coverage",
