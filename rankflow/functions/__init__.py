@@ -15,12 +15,13 @@ from rankflow.functions.columns import (
     week_monday,
     window_start,
 )
-from rankflow.functions.quantiles import exact_quantiles
+from rankflow.functions.quantiles import exact_medians, exact_quantiles
 from rankflow.functions.frames import dense_position, fill_calendar, top_k_per
 
 __all__ = [
     "bround_long",
     "dense_position",
+    "exact_medians",
     "exact_quantiles",
     "fill_calendar",
     "first_non_null",

@@ -29,16 +29,21 @@ def top_k_per(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: in
     return df.orderBy(*order).limit(k).withColumn(position, F.row_number().over(w))
 
 
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once into the shared folder and read from there, however often it is used."""
+    target = work_dir(df.sparkSession, purpose)
+    df.write.parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
 def sorted_once(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """``df`` sorted by Spark and written once, with each row's ``_pid`` (sorted partition) and ``_idx`` in it.
 
     Spark may cut the same sort differently each time it runs, so whatever is counted
     per partition and whatever uses the counts must read this one copy.
     """
-    target = work_dir(df.sparkSession, "sorted")
     index = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # the lower 33 bits count within a partition
-    df.orderBy(*order).select("*", F.spark_partition_id().alias("_pid"), index.alias("_idx")).write.parquet(target)
-    return df.sparkSession.read.parquet(target)
+    return written_once(df.orderBy(*order).select("*", F.spark_partition_id().alias("_pid"), index.alias("_idx")), "sorted")
 
 
 def global_position(df: DataFrame, order: Sequence[Column], position: str = "position") -> DataFrame:

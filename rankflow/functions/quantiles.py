@@ -56,3 +56,21 @@ def exact_quantiles(
     found = placed.groupBy(*group).agg(F.max("_n").alias("_n"), *named).where("_n is not null")
     total = [F.col("_n").alias(count_name)] if count_name else []
     return found.select(*[F.col(g).alias(k) for k, g in zip(keys, group, strict=True)], *total, *out)
+
+
+def exact_medians(df: DataFrame, keys: Sequence[str], medians: Mapping[str, str], rows_name: str) -> DataFrame:
+    """One row per group of ``keys``: its rows as ``rows_name`` and the median of each column.
+
+    ``medians`` maps output names to columns of ``df``; a column without values in a group has a
+    NULL median there.  All columns share one sort, so ``df`` is computed once.  Without keys
+    there is one row, with NULLs if ``df`` is empty.
+    """
+    cells = {rows_name: F.lit(0.0), **{name: F.col(column).cast("double") for name, column in medians.items()}}
+    cell = F.explode(F.array(*[F.struct(F.lit(name).alias("_name"), value.alias("_value")) for name, value in cells.items()]))
+    long = df.select(*keys, cell.alias("_cell")).select(*keys, "_cell.*")
+    found = exact_quantiles(long, [*keys, "_name"], "_value", {"_median": 0.5}, count_name="_count")
+
+    def of(name: str, column: str) -> Column:
+        return F.max(F.when(F.col("_name") == name, F.col(column))).alias(name)
+
+    return found.groupBy(*keys).agg(of(rows_name, "_count"), *[of(name, "_median") for name in medians])

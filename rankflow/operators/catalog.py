@@ -13,7 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankflow.functions import bround_long, exact_quantiles, integral_long, parse_iso_timestamp, week_monday
+from rankflow.functions import bround_long, exact_medians, exact_quantiles, integral_long, parse_iso_timestamp, week_monday
+from rankflow.functions.frames import written_once
 
 OTHER_CATEGORY = "Other"
 DESCRIPTION_CHARS = 300
@@ -21,24 +22,24 @@ SECONDS_PER_DAY = 86400
 
 
 def flatten_catalog(entries: DataFrame, categories: DataFrame) -> DataFrame:
-    """One cleaned row per video: counters (absent = 0), tags, publish age and engagement percent."""
+    """One cleaned row per video: counters (absent = 0), tags, publish age and engagement percent.
+
+    Only the fields of the result are grouped, with the description already cut.
+    """
     rows = entries.where(F.col("id").isNotNull()).withColumn(
         "_published", parse_iso_timestamp(F.col("snippet.publishedAt"))).where(F.col("_published").isNotNull())
     order = F.struct("fetch_date", "region_code", "fetch_timestamp", "snapshot_id")
     first = rows.groupBy("id").agg(F.min_by(F.struct(
-        "snippet", "statistics", "_published", "fetch_timestamp"), order).alias("_r"))
+        F.col("snippet.title").alias("title"), F.col("snippet.channelTitle").alias("channel_title"),
+        F.col("_published").alias("published_at"), F.col("snippet.categoryId").alias("_cat_id"),
+        F.coalesce(F.array_join("snippet.tags", "|"), F.lit("")).alias("tags"),
+        F.substring("snippet.description", 1, DESCRIPTION_CHARS).alias("description"),
+        F.coalesce(integral_long("statistics.viewCount"), F.lit(0)).alias("view_count"),
+        F.coalesce(integral_long("statistics.likeCount"), F.lit(0)).alias("like_count"),
+        F.coalesce(integral_long("statistics.commentCount"), F.lit(0)).alias("comment_count"),
+        parse_iso_timestamp("fetch_timestamp").alias("_fetched")), order).alias("_r"))
     cats = categories.select(F.col("category_id").alias("_cat_id"), F.trim("category_name").alias("_cat"))
-    flat = first.select(
-        F.col("id").alias("video_id"), F.col("_r.snippet.title").alias("title"),
-        F.col("_r.snippet.channelTitle").alias("channel_title"), F.col("_r._published").alias("published_at"),
-        F.col("_r.snippet.categoryId").alias("_cat_id"),
-        F.coalesce(F.array_join("_r.snippet.tags", "|"), F.lit("")).alias("tags"),
-        F.substring("_r.snippet.description", 1, DESCRIPTION_CHARS).alias("description"),
-        F.coalesce(integral_long("_r.statistics.viewCount"), F.lit(0)).alias("view_count"),
-        F.coalesce(integral_long("_r.statistics.likeCount"), F.lit(0)).alias("like_count"),
-        F.coalesce(integral_long("_r.statistics.commentCount"), F.lit(0)).alias("comment_count"),
-        parse_iso_timestamp("_r.fetch_timestamp").alias("_fetched"),
-    ).where(F.col("view_count") > 0)
+    flat = first.select(F.col("id").alias("video_id"), "_r.*").where(F.col("view_count") > 0)
     flat = flat.join(F.broadcast(cats), "_cat_id", "left")
     age = F.floor((F.unix_micros("_fetched") - F.unix_micros("published_at")) / F.lit(SECONDS_PER_DAY * 1e6))
     return flat.select(
@@ -63,21 +64,21 @@ def view_histogram(cat: DataFrame, bins: int = 40) -> DataFrame:
 
 def category_distribution(cat: DataFrame, top: int = 8, boxed: int = 5) -> DataFrame:
     """Top categories by videos; engagement box statistics (1.5 IQR whiskers) for the largest ``boxed``."""
-    counts = cat.groupBy("category").agg(F.count(F.lit(1)).alias("videos"))
-    ranked = counts.orderBy(F.col("videos").desc(), F.col("category")).limit(top)
+    # Every video has an engagement percent, so one sort gives each category's size and quartiles.
+    quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    sizes = exact_quantiles(cat, ["category"], "engagement_pct", quartiles, count_name="videos")
+    ranked = sizes.orderBy(F.col("videos").desc(), F.col("category")).limit(top)
     ranked = ranked.withColumn("position", F.row_number().over(Window.orderBy(F.col("videos").desc(),
                                                                               F.col("category"))))
-    boxed_rows = cat.join(ranked.where(F.col("position") <= boxed).select("category"), "category", "left_semi")
-    quart = exact_quantiles(boxed_rows, ["category"], "engagement_pct", {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    fences = quart.select("category", "q1", "median", "q3",
+    fences = ranked.where(F.col("position") <= boxed).select("category", "q1", "median", "q3",
                           (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_low"),
                           (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_high"))
     v = F.col("engagement_pct")
     inside = (v >= F.col("_low")) & (v <= F.col("_high"))
-    whiskers = boxed_rows.join(fences, "category").groupBy("category").agg(
+    whiskers = cat.join(fences, "category").groupBy("category").agg(
         F.min(F.when(inside, v)).alias("whisker_low"), F.max(F.when(inside, v)).alias("whisker_high"),
         F.count_if(~inside).alias("outliers"))
-    out = ranked.join(fences.drop("_low", "_high"), "category", "left").join(whiskers, "category", "left")
+    out = ranked.drop(*quartiles).join(fences.drop("_low", "_high"), "category", "left").join(whiskers, "category", "left")
     return out.select(F.col("position").cast("int").alias("position"), "category", "videos", "q1", "median", "q3",
                       "whisker_low", "whisker_high", "outliers")
 
@@ -85,10 +86,8 @@ def category_distribution(cat: DataFrame, top: int = 8, boxed: int = 5) -> DataF
 def weekly_medians(cat: DataFrame, min_videos: int = 3) -> DataFrame:
     """Median views and likes per publish week (Monday, UTC) having at least ``min_videos`` videos."""
     weeks = cat.select(week_monday(F.to_date("published_at")).alias("week"), "view_count", "like_count")
-    counts = weeks.groupBy("week").agg(F.count(F.lit(1)).alias("videos")).where(F.col("videos") >= min_videos)
-    views = exact_quantiles(weeks, ["week"], "view_count", {"median_views": 0.5})
-    likes = exact_quantiles(weeks, ["week"], "like_count", {"median_likes": 0.5})
-    return counts.join(views, "week").join(likes, "week").select("week", "videos", "median_views", "median_likes")
+    medians = exact_medians(weeks, ["week"], {"median_views": "view_count", "median_likes": "like_count"}, "videos")
+    return medians.where(F.col("videos") >= min_videos)
 
 
 def cubic_fit(weekly: DataFrame, value: str = "median_views", degree: int = 3) -> dict | None:
@@ -166,21 +165,26 @@ def trend_forecast(spark: SparkSession, weekly: DataFrame, weeks: int = 8, band:
         fit_strength(F.col("r_squared")).alias("fit"))
 
 
-def channel_stats(cat: DataFrame) -> DataFrame:
-    """Per channel title: totals, median views, mean engagement and comments, videos, modal category."""
-    rows = cat.where(F.col("channel_title").isNotNull())
+def largest_channels(cat: DataFrame, k: int) -> DataFrame:
+    """The ``k`` channel titles with the largest total views."""
+    totals = cat.where(F.col("channel_title").isNotNull()).groupBy("channel_title").agg(
+        F.sum("view_count").alias("total_views"))
+    return totals.orderBy(F.col("total_views").desc(), F.col("channel_title")).limit(k).select("channel_title")
+
+
+def competitor_channels(cat: DataFrame, k: int = 8) -> DataFrame:
+    """The ``k`` channels with the largest total views, with medians, totals and per-video means.
+
+    The channels are chosen first; only their videos are kept for the other figures.
+    """
+    rows = written_once(cat.join(largest_channels(cat, k), "channel_title", "left_semi").select(
+        "channel_title", "view_count", "like_count", "comment_count", "engagement_pct", "category"), "competitors")
     stats = rows.groupBy("channel_title").agg(
         F.sum("view_count").alias("total_views"), F.sum("like_count").alias("total_likes"),
         F.avg("engagement_pct").alias("mean_engagement_pct"), F.avg("comment_count").alias("mean_comments"),
         F.count(F.lit(1)).alias("videos"), F.mode("category", True).alias("modal_category"))
-    med = exact_quantiles(rows, ["channel_title"], "view_count", {"median_views": 0.5})
-    return stats.join(med, "channel_title", "left")
-
-
-def competitor_channels(cat: DataFrame, k: int = 8) -> DataFrame:
-    """The ``k`` channels with the largest total views, with medians, totals and per-video means."""
-    stats = channel_stats(cat).orderBy(F.col("total_views").desc(), F.col("channel_title")).limit(k)
-    return stats.select(
+    medians = exact_quantiles(rows, ["channel_title"], "view_count", {"median_views": 0.5})
+    return stats.join(medians, "channel_title").select(
         "channel_title", "total_views", "median_views", "total_likes", "mean_engagement_pct", "mean_comments",
         "videos", "modal_category", bround_long(F.col("total_views") / F.col("videos")).alias("views_per_video"),
         bround_long(F.col("total_likes") / F.col("videos")).alias("likes_per_video"))
@@ -190,9 +194,7 @@ def competitor_monthly(cat: DataFrame, competitors: DataFrame) -> DataFrame:
     """Median views per publish month (first day, UTC) for the competitor channels."""
     rows = cat.join(competitors.select("channel_title"), "channel_title", "left_semi").select(
         "channel_title", F.trunc(F.to_date("published_at"), "month").alias("month"), "view_count")
-    counts = rows.groupBy("channel_title", "month").agg(F.count(F.lit(1)).alias("videos"))
-    med = exact_quantiles(rows, ["channel_title", "month"], "view_count", {"median_views": 0.5})
-    return counts.join(med, ["channel_title", "month"])
+    return exact_quantiles(rows, ["channel_title", "month"], "view_count", {"median_views": 0.5}, count_name="videos")
 
 
 def engagement_leaders(cat: DataFrame, min_videos: int = 5, k: int = 3) -> DataFrame:
@@ -210,9 +212,7 @@ def catalog_summary(cat: DataFrame, weekly: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("videos"), F.countDistinct("channel_title").alias("channels"),
         F.min("published_at").alias("first_published"), F.max("published_at").alias("last_published"),
         F.avg("engagement_pct").alias("mean_engagement_pct"), F.mode("category", True).alias("modal_category"))
-    med = exact_quantiles(cat, [], "view_count", {"median_views": 0.5}).crossJoin(
-        exact_quantiles(cat, [], "like_count", {"median_likes": 0.5}))
-    med = spark.range(1).join(med, how="left").drop("id")
+    med = exact_medians(cat, [], {"median_views": "view_count", "median_likes": "like_count"}, "_videos")
     totals = cat.where(F.col("channel_title").isNotNull()).groupBy("channel_title").agg(F.sum("view_count").alias("_v"))
     top = totals.orderBy(F.col("_v").desc(), F.col("channel_title")).limit(1).select(
         F.col("channel_title").alias("top_channel"))

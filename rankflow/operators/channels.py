@@ -95,10 +95,14 @@ def channel_daily_dominance(hist: DataFrame, k: int | None = None) -> DataFrame:
 
 
 def market_share(hist: DataFrame, key: str, *extra: Column) -> DataFrame:
-    """Per ``key`` and market: frequency, ``extra`` aggregates and percent of the market's rows."""
-    per_key = hist.groupBy(key, "region_code").agg(*frequency(*extra))
-    totals = hist.groupBy("region_code").agg(F.count(F.lit(1)).alias("_total"))
-    return per_key.where(F.col(key).isNotNull()).join(totals, "region_code").withColumn(
+    """Per ``key`` and market: frequency, ``extra`` aggregates and percent of the market's rows.
+
+    The market's rows are the sum over its groups (that of NULL ``key`` included), so the
+    history is read once; callers rank the groups of a market in the same partitions.
+    """
+    per_key = hist.where(F.col("region_code").isNotNull()).groupBy(key, "region_code").agg(*frequency(*extra))
+    total = F.sum("observations").over(Window.partitionBy("region_code"))
+    return per_key.withColumn("_total", total).where(F.col(key).isNotNull()).withColumn(
         "share_pct", share("observations", "_total", 100.0)
     ).drop("_total")
 

@@ -31,10 +31,9 @@ def apply_lens(hist: DataFrame, market: str | None = None, category: str | None
     if last_days is not None:
         if last_days not in LENS_DAYS:
             raise ValueError(f"last_days must be one of {LENS_DAYS}")
-        newest = hist.agg(F.max("fetch_date").alias("_newest"))
-        out = out.crossJoin(newest).where(
-            F.col("fetch_date") >= F.date_sub(F.col("_newest"), last_days - 1)
-        ).drop("_newest")
+        # A scalar subquery: on a history stored by date, only the files of these dates are read.
+        newest = hist.agg(F.max("fetch_date")).scalar()
+        out = out.where(F.col("fetch_date") >= F.date_sub(newest, last_days - 1))
     if market is not None:
         out = out.where(F.col("region_code") == F.lit(market))
     if category is not None:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rankflow.functions.frames import written_once
 from rankflow.operators import catalog as ct
 from rankflow.sources.tables import board_entries, read_table, work_dir
 
@@ -46,7 +47,7 @@ def competitor_channels(spark: SparkSession, base_dir: str, k: int = 8) -> DataF
 
 def competitor_monthly(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
     cat = load_catalog(spark, base_dir)
-    return ct.competitor_monthly(cat, ct.competitor_channels(cat, k))
+    return ct.competitor_monthly(cat, ct.largest_channels(cat, k))
 
 
 def engagement_leaders(spark: SparkSession, base_dir: str, min_videos: int = 5, k: int = 3) -> DataFrame:
@@ -55,7 +56,7 @@ def engagement_leaders(spark: SparkSession, base_dir: str, min_videos: int = 5,
 
 def catalog_summary(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """The one-row catalog summary, also written as one JSON document under ``path``."""
-    cat = load_catalog(spark, base_dir)
+    cat = written_once(load_catalog(spark, base_dir).drop("title", "tags", "description"), "catalog")
     summary = ct.catalog_summary(cat, ct.weekly_medians(cat))
     summary.coalesce(1).write.json(path or work_dir(spark, "catalog-summary"))
     return summary
