@@ -192,7 +192,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     texts = docs.select(row_key(id_column, text_column).alias("key"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     packed = _packed(texts)
-    spans = _repeated(texts, packed, length).groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    # Equal rows share a key and find the same spans: each is kept once, however many rows there are.
+    spans = _repeated(texts, packed, length).groupBy("key").agg(F.collect_set(F.struct("start", "windows")).alias("spans"))
     names = ["id", "n_bytes", "n_removed", "n_spans", "kept"]
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

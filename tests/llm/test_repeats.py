@@ -42,6 +42,14 @@ def test_removal_equals_all_windows(spark, length, monkeypatch):
     assert got == dict(enumerate(plain(texts, length)))
 
 
+def test_many_equal_rows_share_their_spans(spark):
+    rng = random.Random(5)
+    passage = "".join(rng.choice("abcdefgh") for _ in range(1500))
+    docs = spark.createDataFrame([(7, passage)] * 400 + [(8, "x" + passage[:900])], "doc_id long, text string")
+    got = Counter((r["id"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in repeats.without_repeats(docs).collect())
+    assert got == {(7, 1500, 1, b""): 400, (8, 900, 1, b"x"): 1}
+
+
 def test_repeated_rows_missing_ids_and_empty_table(spark):
     text = "".join(map(str, range(300)))
     docs = spark.createDataFrame([(1, text), (1, text), (None, "z"), (None, None)], "doc_id long, text string")
