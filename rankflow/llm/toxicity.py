@@ -4,12 +4,15 @@ Terms (words and word beginnings) that come with toxic labels more or less often
 than with others are selected by a likelihood-ratio test.  A logistic model over
 them is then fitted with a second loss: labelled texts that mention a group are
 copied with the mention swapped for another group, and any change of score between
-a text and its copy is penalised.
+a text and its copy is penalised.  Texts that mention none are copied with a mention
+added, which is to change nothing either: a group that training never saw, or saw in toxic
+texts only, is then no sign of toxicity, nor are word beginnings that it shares with insults.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,9 +38,18 @@ GROUPS = (
     ("femmes", "hommes"), ("frauen", "männer"), ("mujeres", "hombres"),
 )
 SWAPS = {word: row[(i + 1) % len(row)] for row in GROUPS for i, word in enumerate(row)}
+GROUP_WORDS = list(SWAPS)
 GROUP_WORD = re.compile(rf"\b({'|'.join(sorted(SWAPS, key=len, reverse=True))})\b")
 
 
+def counterfactual(lower_text: str) -> tuple[str, bool]:
+    """The text with every mention of a group swapped, or with one added; and whether it had any."""
+    swapped, mentions = GROUP_WORD.subn(lambda m: SWAPS[m[0]], lower_text)
+    if mentions:
+        return swapped, True
+    return f"{lower_text} {GROUP_WORDS[zlib.crc32(lower_text.encode()) % len(GROUP_WORDS)]}", False
+
+
 def terms(lower_text: str) -> set[str]:
     """The distinct words of a text, and with a ``*`` the beginnings of longer ones."""
     words = set(WORD.findall(lower_text))
@@ -80,8 +92,8 @@ def telling_terms(sample: DataFrame, most_terms: int, least_docs: int = 5, least
     return [r["term"] for r in chosen.orderBy(F.desc("ratio"), "term").limit(most_terms).collect()]
 
 
-def _fit(rows: list[list[int]], labels: np.ndarray, pairs: list[tuple[list[int], list[int]]], size: int, fairness: float, penalty: float = 1e-5, steps: int = 500) -> tuple[np.ndarray, float]:
-    """Logistic loss plus ``fairness`` times the mean squared change of score within ``pairs``."""
+def _fit(rows: list[list[int]], labels: np.ndarray, pairs: list[tuple[list[int], list[int]]], weights: np.ndarray, size: int, fairness: float, penalty: float = 1e-5, steps: int = 500) -> tuple[np.ndarray, float]:
+    """Logistic loss plus ``fairness`` times the squared changes of score within ``pairs``, summed by ``weights``."""
     where, what = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.array([t for r in rows for t in r], int)
     changed = [(i, t, s) for i, (x, y) in enumerate(pairs) for s, side in ((1.0, set(x) - set(y)), (-1.0, set(y) - set(x))) for t in sorted(side)]
     pair, term, sign = (np.array(c) for c in zip(*changed, strict=True)) if changed else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
@@ -93,7 +105,7 @@ def _fit(rows: list[list[int]], labels: np.ndarray, pairs: list[tuple[list[int],
         slope[:-1] += penalty * model[:-1]
         if len(pair):
             gap = np.bincount(pair, sign * model[term], len(pairs))
-            slope[:-1] += 2 * fairness * np.bincount(term, sign * gap[pair], size) / len(pairs)
+            slope[:-1] += 2 * fairness * np.bincount(term, sign * (weights * gap)[pair], size)
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
         model = model - 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     return model[:-1], float(model[-1])
@@ -117,16 +129,20 @@ def train(
         numbers = lambda text: sorted(number[t] for t in terms(text) & number.keys())
         for batch in slices(batches, "text"):
             lower = [t.lower() for t in batch.column("text").to_pylist()]
-            swapped = [numbers(GROUP_WORD.sub(lambda m: SWAPS[m[0]], t)) if GROUP_WORD.search(t) else None for t in lower]
+            copies, mentioned = zip(*map(counterfactual, lower), strict=True)
             kind = pa.list_(pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(map(numbers, lower), kind), pa.array(swapped, kind)], ["label", "own", "swapped"])
+            columns = [batch.column("label"), pa.array(map(numbers, lower), kind), pa.array(map(numbers, copies), kind), pa.array(mentioned)]
+            yield pa.RecordBatch.from_arrays(columns, ["label", "own", "copy", "mentioned"])
 
-    rows = sample.mapInArrow(look_up, "label long, own array<int>, swapped array<int>").collect()
-    rows.sort(key=lambda r: (r["label"], r["own"], r["swapped"] or []))
+    rows = sample.mapInArrow(look_up, "label long, own array<int>, copy array<int>, mentioned boolean").collect()
+    rows.sort(key=lambda r: (r["label"], r["own"], r["copy"], r["mentioned"]))
     if not rows:
         return ToxicityModel({}, -3.0)
-    pairs = [(r["own"], r["swapped"]) for r in rows if r["swapped"] is not None]
-    weights, bias = _fit([r["own"] for r in rows], np.array([float(r["label"]) for r in rows]), pairs, len(number), fairness)
+    # The mean over swapped mentions and the mean over added ones count alike, however rare mentions are.
+    mentioned = np.array([r["mentioned"] for r in rows])
+    share = 1 / np.where(mentioned, max(1, mentioned.sum()), max(1, (~mentioned).sum()))
+    own, pairs = [r["own"] for r in rows], [(r["own"], r["copy"]) for r in rows]
+    weights, bias = _fit(own, np.array([float(r["label"]) for r in rows]), pairs, share, len(number), fairness)
     return ToxicityModel({t: float(weights[i]) for t, i in number.items()}, bias)
 
 

@@ -74,6 +74,20 @@ def test_swapped_mentions_reduce_false_alarms(spark):
     assert fair.score("ba ra idiots do so") > 0.5
 
 
+def test_added_mentions_change_no_score(spark):
+    """Made-up texts that name no group: an insult shares its beginning with the word for one."""
+    rng = random.Random(4)
+    rows = [(i, " ".join([*say(rng, 20), "whitewasher"] if i % 5 == 0 else say(rng, 21)), int(i % 5 == 0)) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    texts = [" ".join(say(rng, 20)) for _ in range(20)]
+    change = {}
+    for fairness in (0.0, 10.0):
+        model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), fairness=fairness)
+        change[fairness] = np.mean([model.score(f"{t} white") - model.score(t) for t in texts])
+        assert model.score(f"{texts[0]} whitewasher") > 0.5
+    assert change[10.0] < 0.2 * change[0.0]
+
+
 def test_held_out_documents(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.col("doc_id") % 4 == 1
