@@ -22,12 +22,20 @@ HISTORY_COLUMNS = ["id", "region_code", "fetch_timestamp", "trending_rank", "vie
                    "engagement_rate", "view_acceleration", "trending_observations", "first_seen"]
 
 
+def append_findings(rows: DataFrame, path: str) -> None:
+    """Append ``rows`` to the table at ``path`` with a ``run_id`` of this run and its time as ``found_at``.
+
+    A job that runs again over the same files finds the same rows again; the newest run has the current ones.
+    """
+    rows.withColumns({"run_id": F.lit(uuid.uuid4().hex), "found_at": F.current_timestamp()}).write.mode("append").parquet(path)
+
+
 def read_snapshot_files(spark: SparkSession, base_dir: str, empty_path: str | None = None) -> DataFrame:
     """Landed snapshot files (enveloped or bare arrays) to one row per item.
 
     Files that yield no item are listed in a table at ``empty_path``.
     """
-    files_without_items(spark, base_dir).write.mode("append").parquet(empty_path or work_dir(spark, "files-without-items"))
+    append_findings(files_without_items(spark, base_dir), empty_path or work_dir(spark, "files-without-items"))
     return sn.read_snapshot_files(read_table(spark, base_dir, "landed_files"))
 
 
@@ -43,7 +51,7 @@ def validate_snapshots(spark: SparkSession, base_dir: str, quarantine_path: str
     verdicts = sn.validate_snapshots(read_table(spark, base_dir, "snapshot_files"), entries)
     target = quarantine_path or work_dir(spark, "quarantine")
     rejected = verdicts.where(~F.col("accepted")).select("snapshot_id", "reasons")
-    entries.join(rejected, "snapshot_id", "right").write.mode("append").parquet(target)
+    append_findings(entries.join(rejected, "snapshot_id", "right"), target)
     return verdicts
 
 
@@ -53,8 +61,7 @@ def first_capture_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def normalize_observations(spark: SparkSession, base_dir: str, count_path: str | None = None) -> DataFrame:
     """Typed board rows, nothing dropped; the count of unparseable times is appended to a table at ``count_path``."""
-    unparseable_timestamps(spark, base_dir).write.mode("append").parquet(
-        count_path or work_dir(spark, "unparseable-timestamps"))
+    append_findings(unparseable_timestamps(spark, base_dir), count_path or work_dir(spark, "unparseable-timestamps"))
     return pr.normalize_observations(board_entries(spark, base_dir)).select(*pr.NORMALIZED_COLUMNS)
 
 
@@ -77,8 +84,7 @@ def build_observation_history(spark: SparkSession, base_dir: str, path: str | No
     appended to a table at ``count_path``.
     """
     target = path or work_dir(spark, "history")
-    unparseable_timestamps(spark, base_dir).write.mode("append").parquet(
-        count_path or work_dir(spark, "unparseable-timestamps"))
+    append_findings(unparseable_timestamps(spark, base_dir), count_path or work_dir(spark, "unparseable-timestamps"))
     return ar.write_history(pr.history(board_entries(spark, base_dir)), target, files_per_date).select(*HISTORY_COLUMNS)
 
 

@@ -332,6 +332,16 @@ def test_jobs_report_what_they_could_not_read(spark, odd, scratch_dir):
     assert not read & listed and read | listed == {r.file_id for r in landed.select("file_id").collect()}
 
 
+def test_repeated_runs_tell_their_findings_apart(spark, odd, scratch_dir):
+    target = os.path.join(scratch_dir, "quarantine")
+    rejected = collection.validate_snapshots(spark, odd, quarantine_path=target).where("not accepted").count()
+    once = spark.read.parquet(target).count()
+    collection.validate_snapshots(spark, odd, quarantine_path=target)
+    runs = spark.read.parquet(target).groupBy("run_id").agg(
+        F.count("*").alias("rows"), F.countDistinct("snapshot_id").alias("snapshots"), F.countDistinct("found_at").alias("times"))
+    assert [(r.rows, r.snapshots, r.times) for r in runs.collect()] == [(once, rejected, 1)] * 2 and rejected > 0
+
+
 def test_broken_collection_still_audits_its_runs(spark, odd, scratch_dir):
     landed, files = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("landed_files", "snapshot_files"))
     audit = os.path.join(scratch_dir, "audit")
