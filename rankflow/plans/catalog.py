@@ -33,12 +33,17 @@ def weekly_medians(spark: SparkSession, base_dir: str, min_videos: int = 3) -> D
     return ct.weekly_medians(load_catalog(spark, base_dir), min_videos)
 
 
+def _weeks(cat: DataFrame) -> DataFrame:
+    """The weekly medians, one row a week, written once for the several passes of a fit."""
+    return written_once(ct.weekly_medians(cat), "weekly-medians")
+
+
 def polynomial_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ct.polynomial_trend(ct.weekly_medians(load_catalog(spark, base_dir)))
+    return ct.polynomial_trend(_weeks(load_catalog(spark, base_dir)))
 
 
 def trend_forecast(spark: SparkSession, base_dir: str, weeks: int = 8) -> DataFrame:
-    return ct.trend_forecast(spark, ct.weekly_medians(load_catalog(spark, base_dir)), weeks)
+    return ct.trend_forecast(spark, _weeks(load_catalog(spark, base_dir)), weeks)
 
 
 def competitor_channels(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
@@ -57,7 +62,7 @@ def engagement_leaders(spark: SparkSession, base_dir: str, min_videos: int = 5,
 def catalog_summary(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """The one-row catalog summary, also written as one JSON document under ``path``."""
     cat = written_once(load_catalog(spark, base_dir).drop("title", "tags", "description"), "catalog")
-    summary = ct.catalog_summary(cat, ct.weekly_medians(cat))
+    summary = ct.catalog_summary(cat, _weeks(cat))
     summary.coalesce(1).write.json(path or work_dir(spark, "catalog-summary"))
     return summary
 
