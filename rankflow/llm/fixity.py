@@ -45,12 +45,15 @@ def _parents(nodes: DataFrame, width: int) -> DataFrame:
 
 
 def hash_tree(hashes: DataFrame) -> list[DataFrame]:
-    """``file, place, digest`` for each level, from ranges of offsets up to one root for each file."""
+    """``file, place, digest`` for each level, from ranges of offsets up to one root for each file.
+
+    Every level is written once, so the audit's way down reads nodes and hashes none again.
+    """
     leaves = hashes.select("file", F.col("offset").alias("place"), F.concat_ws(":", "copies", "size", "digest").alias("digest"))
     levels = [stored(_parents(leaves, RANGE_BYTES), "hash-tree")]
-    for _ in range(LEVELS):
-        levels.append(_parents(levels[-1], FAN_OUT))
-    return [*levels, _parents(levels[-1], 1 << 62)]
+    for width in (*[FAN_OUT] * LEVELS, 1 << 62):
+        levels.append(stored(_parents(levels[-1], width), "hash-tree"))
+    return levels
 
 
 def _differ(ours: DataFrame, theirs: DataFrame) -> DataFrame:
@@ -67,15 +70,15 @@ def audit(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     """
     ours, theirs = (stored(side, "record-hashes") for side in (ours, theirs))
     *levels, roots = zip(hash_tree(ours), hash_tree(theirs), strict=True)
-    suspects, width = _differ(*roots), 1 << 62
+    suspects, width = stored(_differ(*roots), "suspects"), 1 << 62
 
     def within(side: DataFrame) -> DataFrame:
         above = F.floor(F.col("place") / width).cast("long")
         return side.withColumn("above", above).join(suspects.withColumnRenamed("place", "above"), ["file", "above"], "left_semi").drop("above")
 
     for level in reversed(levels):
-        suspects, width = _differ(*map(within, level)), FAN_OUT
-    suspects, width = stored(suspects, "suspect-ranges"), RANGE_BYTES
+        suspects, width = stored(_differ(*map(within, level)), "suspects"), FAN_OUT
+    width = RANGE_BYTES
     own, other = (within(side.withColumn("place", F.col("offset"))) for side in (ours, theirs))
     other = other.select("file", "offset", *(F.col(c).alias(f"replica_{c}") for c in ("copies", "size", "digest")))
     state = F.when(F.col("replica_copies").isNull(), "missing").when(F.col("copies").isNull(), "added").otherwise("changed")
