@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rankflow.functions import exact_quantiles, integral_long, parse_iso_timestamp, safe_ratio, window_start
+from rankflow.functions import exact_medians, exact_quantiles, integral_long, parse_iso_timestamp, safe_ratio, window_start
 from rankflow.functions.frames import global_position
 from rankflow.functions.ranks import average_ranks
 
@@ -65,6 +65,13 @@ def test_exact_quantiles_of_a_group_over_many_partitions(spark, uneven_sorts):
     assert exact_quantiles(df.limit(0), [], "v", {"a": 0.5}).count() == 0
 
 
+def test_medians_of_several_columns_at_once(spark):
+    df = spark.createDataFrame([("a", 1, None), ("a", 4, 2.0), ("b", None, None), (None, 3, 5.0), (None, 3, 6.0)], "g string, x int, y double")
+    got = {r.g: (r.n, r.mx, r.my) for r in exact_medians(df, ["g"], {"mx": "x", "my": "y"}, "n").collect()}
+    assert got == {"a": (2, 2.5, 2.0), "b": (1, None, None), None: (2, 3.0, 5.5)}
+    assert [tuple(r) for r in exact_medians(df.limit(0), [], {"mx": "x"}, "n").collect()] == [(None, None)]
+
+
 def test_exact_quantiles_with_ties_and_nulls(spark):
     rng = random.Random(7)
     # Values with repeats (5.0) and missing ones (None), so ties and NULLs both occur.
