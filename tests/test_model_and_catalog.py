@@ -7,6 +7,8 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from rankflow.operators import catalog as ct
 from rankflow.operators import model as md
@@ -43,6 +45,15 @@ def test_models_beat_baseline_on_planted_signal(spark):
     assert report["0"].support + report["1"].support == report["macro avg"].support
 
 
+def test_models_score_in_a_session_that_has_observed_metrics(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get["rows"] == 3
+    rows = planted(spark, n=100)
+    for model in (md.fit_logistic(rows), md.fit_forest(rows, trees=3, depth=3)):
+        assert md.score(model, rows, "any").where("score between 0 and 1").count() == 100
+
+
 def test_auc_counts_ties_as_half(spark):
     scored = spark.createDataFrame(
         [("m", 1, 0.9, 1), ("m", 0, 0.9, 1), ("m", 1, 0.2, 0), ("m", 0, 0.1, 0)],
