@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import threading
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rankflow.functions import exact_medians, exact_quantiles, integral_long, parse_iso_timestamp, safe_ratio, window_start
-from rankflow.functions.frames import global_position
+from rankflow.functions.frames import global_position, side_by_side
 from rankflow.functions.ranks import average_ranks
 
 
@@ -122,3 +123,14 @@ def test_approximate_quartiles_stay_in_rank_band(spark, sf001):
             target = int(np.ceil(q * n))
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_jobs_run_side_by_side_and_keep_their_order(spark):
+    both = threading.Barrier(2, timeout=60)
+
+    def count(n: int) -> int:
+        both.wait()  # breaks unless two jobs run at once
+        return spark.range(n).count()
+
+    assert side_by_side(spark, count, [3, 1, 2, 5], at_once=2) == [3, 1, 2, 5]
+    assert side_by_side(spark, count, []) == []
